@@ -83,3 +83,51 @@ SOURCE_TABLES = (
     "transfer_property", "transfer_main",
 )
 DELIVERED_TABLES = SOURCE_TABLES + ("raw_lines", "file_layout", "state_codes")
+
+# Declared types of the delivered fields, by name. Any field not listed is text.
+# Identifiers that look numeric (FIPS, ZIP, census block) stay text so that
+# leading zeros survive.
+INT_FIELDS = (
+    "building_or_improvement_number", "no_of_units", "year_built", "effective_year_built",
+    "year_remodeled", "total_rooms", "total_bedrooms", "full_bath", "three_quarter_bath",
+    "half_bath", "quarter_bath", "no_of_buildings", "tax_year", "property_sequence_number",
+)
+BIGINT_FIELDS = ("import_parcel_id", "load_id", "trans_id")
+DOUBLE_FIELDS = (
+    "no_of_stories", "property_address_latitude", "property_address_longitude",
+    "lot_size_acres", "lot_size_square_feet", "building_area_sq_ft",
+)
+MONEY_FIELDS = ("tax_amount", "sales_price_amount", "loan_amount")
+MONEY_TYPE = "decimal(19,4)"
+
+
+def declared_type(field: str) -> str:
+    """Spark SQL type of a delivered field."""
+    if field in INT_FIELDS:
+        return "int"
+    if field in BIGINT_FIELDS:
+        return "bigint"
+    if field in DOUBLE_FIELDS:
+        return "double"
+    if field in MONEY_FIELDS:
+        return MONEY_TYPE
+    return "string"
+
+
+# Delivered files: (folder under the state, file name) -> (layout dataset, layout table).
+DELIVERED_FILES = {
+    ("assessor", "Main.txt"): ("assessor", "main"),
+    ("assessor", "Building.txt"): ("assessor", "building"),
+    ("assessor", "BuildingAreas.txt"): ("assessor", "building_areas"),
+    ("transaction", "PropertyInfo.txt"): ("transaction", "property_info"),
+    ("transaction", "Main.txt"): ("transaction", "main"),
+}
+
+# Typed table each delivered file becomes.
+TYPED_TABLE_OF = {
+    ("assessor", "main"): "assessor_main",
+    ("assessor", "building"): "assessor_building",
+    ("assessor", "building_areas"): "assessor_area",
+    ("transaction", "property_info"): "transfer_property",
+    ("transaction", "main"): "transfer_main",
+}

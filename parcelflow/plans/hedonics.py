@@ -192,24 +192,54 @@ def hedonics_from(transactions: DataFrame, attributes: DataFrame) -> DataFrame:
     return joined.select(*HEDONICS_COLUMNS)
 
 
-def hedonics(tables: Tables) -> DataFrame:
-    """The full hedonics dataset for all states, as one lazy plan."""
-    return hedonics_from(clean_transactions(tables), property_attributes(tables))
-
-
-__all__ = [
-    "FILE_ORDER",
-    "HEDONICS_COLUMNS",
-    "clean_transactions",
-    "hedonics",
-    "hedonics_from",
-    "latest_link",
-    "latest_parcel",
-    "latest_transaction",
-    "max_building_area",
-    "multi_parcel_transaction_ids",
-    "parcel_building_versions",
-    "property_attributes",
-    "residential_buildings",
-    "single_parcel_links",
+def hedonics(tables: Tables, attributes: DataFrame | None = None) -> DataFrame:
+    """The full hedonics dataset for all states, as one lazy plan.
+
+    ``attributes`` may be a staged copy of ``property_attributes``.
+    """
+    attributes = property_attributes(tables) if attributes is None else attributes
+    return hedonics_from(clean_transactions(tables), attributes)
+
+
+# ------------------------------------------------------- per-transaction view
+
+
+def parcel_building_summary(attributes: DataFrame) -> DataFrame:
+    """One row per (state, parcel) of the attributes: building count and totals.
+
+    Parcel-level columns (ZIP, county, coordinates) come from the parcel's one
+    current record, so they are equal on all its rows. ``total_bedrooms`` and
+    ``full_bath`` are only meaningful where ``n_buildings`` is 1.
+    """
+    return attributes.where(F.col("import_parcel_id").isNotNull()).groupBy(*PARCEL_KEY).agg(
+        F.count(F.lit(1)).alias("n_buildings"),
+        F.sum("sqfeet").alias("total_sqfeet"),
+        F.min(F.when(F.col("year_built") > 0, F.col("year_built"))).alias("min_year_built"),
+        F.any_value("property_zip").alias("property_zip"),
+        F.any_value("fips").alias("fips"),
+        F.any_value("total_bedrooms").alias("total_bedrooms"),
+        F.any_value("full_bath").alias("full_bath"),
+    )
+
+
+BY_TRANSACTION_COLUMNS = [
+    STATE, "trans_id", "property_sequence_number", "import_parcel_id", "recording_date",
+    "sales_price_amount", "data_class_stnd_code", "n_buildings", "total_sqfeet", "min_year_built",
 ]
+
+
+def hedonics_by_transaction(
+    tables: Tables, attributes: DataFrame | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per hedonics transaction link with its building count and total floor area.
+
+    Equal to grouping ``hedonics`` by (state, transaction, sequence number),
+    but computed without the per-building fan-out: the attributes are first
+    reduced to one row per parcel, then joined once per transaction. A parcel
+    with thousands of buildings and thousands of sales therefore adds one row
+    per sale, not their product.
+    """
+    attributes = property_attributes(tables) if attributes is None else attributes
+    summary = parcel_building_summary(attributes)
+    joined = clean_transactions(tables).join(summary, PARCEL_KEY, "inner")
+    return joined.select(*BY_TRANSACTION_COLUMNS, *extra)
