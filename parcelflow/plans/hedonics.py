@@ -87,7 +87,16 @@ def property_attributes(
     The version choice comes first and the building join second, so a
     superseded record never brings its buildings back.
     """
-    parcels = _parcel_projection(latest_parcel(tables))
+    return property_attributes_of(tables, _parcel_projection(latest_parcel(tables)), uses, kinds)
+
+
+def property_attributes_of(
+    tables: Tables,
+    parcels: DataFrame,
+    uses: Iterable[str] = RESIDENTIAL_USES,
+    kinds: Iterable[str] = AREA_KINDS,
+) -> DataFrame:
+    """Attribute rows of the given assessor records (state plus ``PARCEL_COLUMNS``)."""
     buildings = residential_buildings(tables, uses).select(STATE, *BUILDING_COLUMNS)
     area = max_building_area(tables, kinds)
     attrs = parcels.join(buildings, [STATE, "row_id"], "inner")
@@ -243,3 +252,27 @@ def hedonics_by_transaction(
     summary = parcel_building_summary(attributes)
     joined = clean_transactions(tables).join(summary, PARCEL_KEY, "inner")
     return joined.select(*BY_TRANSACTION_COLUMNS, *extra)
+
+
+# ------------------------------------------------------------ delivery helpers
+
+SORT_KEYS = [STATE, "import_parcel_id", "row_id", "building_or_improvement_number"]
+
+
+def sort_by_keys(df: DataFrame, keys: Iterable[str] = SORT_KEYS, nulls_first: bool = True) -> DataFrame:
+    """Rows ordered ascending by ``keys``, missing keys first (or last).
+
+    A global sort: Spark samples the keys to pick range boundaries, then each
+    task sorts its own range, so no task holds more than its share of rows.
+    """
+    order = [F.col(k).asc_nulls_first() if nulls_first else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*order)
+
+
+def typed_transaction_dates(tables: Tables) -> DataFrame:
+    """Current transaction records with the four date columns as dates (invalid text -> null)."""
+    from parcelflow.functions.codes import DATE_COLUMNS
+    from parcelflow.functions.columns import parse_date
+
+    records = latest_transaction(tables)
+    return records.select(*[parse_date(c).alias(c) if c in DATE_COLUMNS else F.col(c) for c in records.columns])

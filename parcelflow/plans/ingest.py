@@ -22,20 +22,51 @@ from parcelflow.sources.delimited import bind_table, layout_fields, parse_lines
 from parcelflow.sources.staging import stage
 
 
+QUARANTINE_COLUMNS = ("path", "line_no", STATE, "n_fields", "n_expected", "reason", "line")
+
+
+def _wrong_count(parsed: DataFrame) -> DataFrame:
+    bad = parsed.where(F.col("n_expected").isNull() | (F.col("n_fields") != F.col("n_expected")))
+    return bad.select(
+        "path", "line_no", STATE, F.col("n_fields").cast("int").alias("n_fields"),
+        F.col("n_expected").cast("int").alias("n_expected"), F.lit("field count").alias("reason"), "line",
+    )
+
+
+def quarantine_raw_lines(raw_lines: DataFrame, layout: DataFrame, out_root: str) -> DataFrame:
+    """Split delivered lines into parsed lines and a quarantine, both written under ``out_root``.
+
+    ``<out_root>/parsed`` holds lines with their layout's field count (fields as
+    text, partitioned by file kind); ``<out_root>/quarantine`` holds every
+    other non-empty line as delivered, with the counts found and expected.
+    Returns the stored quarantine: path, line_no, state_fips, n_fields,
+    n_expected, line.
+    """
+    out_root = out_root.rstrip("/")
+    parsed = parse_lines(raw_lines, layout)
+    ok = F.col("n_fields") == F.col("n_expected")
+    good = parsed.where(ok).select(STATE, "dataset", "table_name", "path", "line_no", "fields")
+    stage(good, f"{out_root}/parsed", partition_by=["dataset", "table_name"])
+    stored = stage(_wrong_count(parsed), f"{out_root}/quarantine", partition_by=None)
+    return stored.select("path", "line_no", STATE, "n_fields", "n_expected", "line")
+
+
 def ingest_raw_files(raw_lines: DataFrame, layout: DataFrame, out_root: str) -> dict[str, DataFrame]:
     """Write the five typed tables and the quarantine under ``out_root``; return them read back.
 
     Returns a mapping of typed table name (and ``quarantine``) to the stored
-    DataFrame. Each typed table keeps every layout field; fields the hedonics
-    job does not use stay text.
+    DataFrame. Each typed table keeps every layout field, typed like the
+    same-named column of the typed tables; fields the hedonics job does not
+    use stay text. The raw text is parsed once into a stage partitioned by
+    file kind, so each table's bind reads only its own partition.
     """
     out_root = out_root.rstrip("/")
     fields = layout_fields(layout)
     parsed = parse_lines(raw_lines, layout)
-    staged = stage(parsed, f"{out_root}/_parsed", partition_by=None)
+    staged = stage(parsed, f"{out_root}/_parsed", partition_by=["dataset", "table_name"])
 
     result: dict[str, DataFrame] = {}
-    rejects = []
+    rejects = [_wrong_count(staged)]
     for (dataset, table), names in sorted(fields.items()):
         name = TYPED_TABLE_OF.get((dataset, table))
         if name is None:
@@ -45,14 +76,12 @@ def ingest_raw_files(raw_lines: DataFrame, layout: DataFrame, out_root: str) ->
         result[name] = stage(good, f"{out_root}/{name}")
         rejects.append(
             bound.where(F.col("_bad")).select(
-                "path", "line_no", STATE, F.lit("unparsable value").alias("reason"), "line"
+                "path", "line_no", STATE, F.lit(len(names)).alias("n_fields"),
+                F.lit(len(names)).alias("n_expected"), F.lit("unparsable value").alias("reason"), "line",
             )
         )
-    wrong_count = staged.where(
-        F.col("n_expected").isNull() | (F.col("n_fields") != F.col("n_expected"))
-    ).select("path", "line_no", STATE, F.lit("field count").alias("reason"), "line")
-    quarantine = wrong_count
-    for r in rejects:
+    quarantine = rejects[0]
+    for r in rejects[1:]:
         quarantine = quarantine.unionByName(r)
     result["quarantine"] = stage(quarantine, f"{out_root}/quarantine")
     return result

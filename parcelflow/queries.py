@@ -1,65 +1,331 @@
 """Registered queries: each reads the stored tables under a folder and returns a DataFrame.
 
 Every function has the signature ``(spark, folder) -> DataFrame`` and reads
-whole tables; the folder holds ``<table>.parquet`` datasets.
+whole tables; the folder holds ``<table>.parquet`` datasets. Queries that must
+write (staged attributes, ingested tables, snapshots, stream checkpoints) write
+under the session's shared checkpoint folder, in a fresh sub-folder per run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.functions.codes import SOURCE_TABLES
 from parcelflow.plans import hedonics as h
-from parcelflow.sources.tables import load_tables
+from parcelflow.plans import ingest, market, models, networks, quality, versions_in_time
+from parcelflow.sources import delimited as d
+from parcelflow.sources.staging import fresh_path, stage_shared
+from parcelflow.sources.tables import load_tables, read_table
+from parcelflow.streaming import current as live
 
+ASSESSOR = ("assessor_main", "assessor_building", "assessor_area")
+TRANSFER = ("transfer_property", "transfer_main")
+ALL = ASSESSOR + TRANSFER
 
-def _tables(spark: SparkSession, folder: str, *names: str):
+
+def _tables(spark: SparkSession, folder: str, names=ALL):
     return load_tables(spark, folder, names)
 
 
-def hedonics(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clean transaction beside each residential building of its parcel."""
-    return h.hedonics(_tables(spark, folder, *h_tables()))
+def _staged_attributes(tables) -> DataFrame:
+    return stage_shared(h.property_attributes(tables), "property_attributes")
 
 
-def h_tables() -> tuple[str, ...]:
-    return ("assessor_main", "assessor_building", "assessor_area", "transfer_property", "transfer_main")
+# ------------------------------------------------------------------ hedonics job
+
+
+def hedonics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean transaction beside each residential building of its parcel."""
+    return h.hedonics(_tables(spark, folder))
 
 
 def property_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    return h.property_attributes(_tables(spark, folder, "assessor_main", "assessor_building", "assessor_area"))
+    """Residential buildings of current parcel records with floor area, staged by state."""
+    return _staged_attributes(_tables(spark, folder, ASSESSOR))
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return h.clean_transactions(_tables(spark, folder, "transfer_property", "transfer_main"))
+    return h.clean_transactions(_tables(spark, folder, TRANSFER))
 
 
 def latest_parcel(spark: SparkSession, folder: str) -> DataFrame:
-    return h.latest_parcel(_tables(spark, folder, "assessor_main"))
+    return h.latest_parcel(_tables(spark, folder, ("assessor_main",)))
 
 
 def latest_link(spark: SparkSession, folder: str) -> DataFrame:
-    return h.latest_link(_tables(spark, folder, "transfer_property"))
+    return h.latest_link(_tables(spark, folder, ("transfer_property",)))
 
 
 def latest_transaction(spark: SparkSession, folder: str) -> DataFrame:
-    return h.latest_transaction(_tables(spark, folder, "transfer_main"))
+    return h.latest_transaction(_tables(spark, folder, ("transfer_main",)))
 
 
 def residential_buildings(spark: SparkSession, folder: str) -> DataFrame:
-    return h.residential_buildings(_tables(spark, folder, "assessor_building"))
+    return h.residential_buildings(_tables(spark, folder, ("assessor_building",)))
 
 
 def max_building_area(spark: SparkSession, folder: str) -> DataFrame:
-    return h.max_building_area(_tables(spark, folder, "assessor_area"))
+    return h.max_building_area(_tables(spark, folder, ("assessor_area",)))
 
 
 def single_parcel_links(spark: SparkSession, folder: str) -> DataFrame:
-    return h.single_parcel_links(_tables(spark, folder, "transfer_property"))
+    return h.single_parcel_links(_tables(spark, folder, ("transfer_property",)))
 
 
 def multi_parcel_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return h.multi_parcel_transaction_ids(_tables(spark, folder, "transfer_property"))
+    return h.multi_parcel_transaction_ids(_tables(spark, folder, ("transfer_property",)))
 
 
 def parcel_building_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return h.parcel_building_versions(_tables(spark, folder, "assessor_main", "assessor_building"))
+    return h.parcel_building_versions(_tables(spark, folder, ("assessor_main", "assessor_building")))
+
+
+def hedonics_by_transaction(spark: SparkSession, folder: str) -> DataFrame:
+    return h.hedonics_by_transaction(_tables(spark, folder))
+
+
+def sort_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return h.sort_by_keys(h.property_attributes(_tables(spark, folder, ASSESSOR)))
+
+
+def typed_transaction_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return h.typed_transaction_dates(_tables(spark, folder, ("transfer_main",)))
+
+
+def time_consistent_hedonics(spark: SparkSession, folder: str) -> DataFrame:
+    return versions_in_time.time_consistent_hedonics(_tables(spark, folder))
+
+
+def county_specific_floor_area(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder, ASSESSOR)
+    return versions_in_time.county_specific_floor_area(tables, versions_in_time.observed_county_rules(tables))
+
+
+# --------------------------------------------------------------- market studies
+
+
+def county_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return market.county_price_stats(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+def price_per_sqft_by_zip_year(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_per_sqft_by_zip_year(_tables(spark, folder))
+
+
+def monthly_sales_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return market.monthly_sales_volume(_tables(spark, folder, TRANSFER))
+
+
+def repeat_sales_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return market.repeat_sales_pairs(_tables(spark, folder, TRANSFER))
+
+
+def latest_sale_per_parcel(spark: SparkSession, folder: str) -> DataFrame:
+    return market.latest_sale_per_parcel(_tables(spark, folder, TRANSFER))
+
+
+def parcel_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return market.parcel_sale_counts(_tables(spark, folder, TRANSFER))
+
+
+def recording_lag_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return market.recording_lag_by_state(_tables(spark, folder, ("transfer_main",)))
+
+
+def loan_to_price_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return market.loan_to_price_by_year(_tables(spark, folder, TRANSFER))
+
+
+def tax_amount_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    return market.tax_amount_by_county(_tables(spark, folder, ("assessor_main",)))
+
+
+def top_counties_by_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return market.top_counties_by_sales(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+def foreclosure_share_by_county_year(spark: SparkSession, folder: str) -> DataFrame:
+    return market.foreclosure_share_by_county_year(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+def intra_family_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return market.intra_family_share_by_state(_tables(spark, folder, TRANSFER))
+
+
+def new_construction_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return market.new_construction_sales(_tables(spark, folder))
+
+
+def sales_by_building_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return market.sales_by_building_age_band(_tables(spark, folder))
+
+
+def land_use_mix_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    return market.land_use_mix_by_county(_tables(spark, folder, ("assessor_main", "assessor_building")))
+
+
+def sales_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    return market.sales_grid_density(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+def parcels_by_census_tract(spark: SparkSession, folder: str) -> DataFrame:
+    return market.parcels_by_census_tract(_tables(spark, folder, ASSESSOR))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_outliers(_tables(spark, folder, TRANSFER))
+
+
+def approx_distinct_parcels_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return market.approx_distinct_parcels_by_state(_tables(spark, folder, ("transfer_property",)))
+
+
+def approx_price_quantiles_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    return market.approx_price_quantiles_by_county(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+# ------------------------------------------------------------ models and graphs
+
+
+def hedonic_price_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return models.hedonic_price_regression(_tables(spark, folder))
+
+
+def hedonic_model_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
+    return models.hedonic_model_holdout_error(_tables(spark, folder))
+
+
+def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
+    return models.repeat_sales_index(_tables(spark, folder, TRANSFER))
+
+
+def multi_parcel_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.multi_parcel_groups(_tables(spark, folder, ("transfer_property",)))
+
+
+# ------------------------------------------------------------- quality reports
+
+
+def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_uniqueness(_tables(spark, folder, ("assessor_main",)))
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys(_tables(spark, folder, ("assessor_main",)))
+
+
+def duplicate_parcel_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_parcel_versions(_tables(spark, folder, ("assessor_main",)))
+
+
+def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    names = SOURCE_TABLES + ("raw_lines", "file_layout", "state_codes")
+    return quality.table_shape(_tables(spark, folder, names), names)
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_report(_tables(spark, folder))
+
+
+def version_churn_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.version_churn_by_load(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+def load_delta_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.load_delta_summary(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_transactions(_tables(spark, folder))
+
+
+def parcels_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.parcels_without_sales(_tables(spark, folder))
+
+
+def hedonics_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hedonics_null_profile(h.hedonics(_tables(spark, folder)))
+
+
+def area_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.area_code_coverage(_tables(spark, folder, ("assessor_area",)))
+
+
+def building_number_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.building_number_frequency(_tables(spark, folder, ("assessor_area",)))
+
+
+def parcel_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.parcel_version_changes(_tables(spark, folder, ("assessor_main",)))
+
+
+def link_parcel_reassignments(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.link_parcel_reassignments(_tables(spark, folder, ("transfer_property",)))
+
+
+def missing_states(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    delivered = quality.delivered_states(tables, read_table(spark, folder, "raw_lines"))
+    return quality.missing_states(read_table(spark, folder, "state_codes"), delivered)
+
+
+def hedonics_state_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hedonics_state_summary(_tables(spark, folder), read_table(spark, folder, "state_codes"))
+
+
+# ------------------------------------------------------------ delivered files
+
+
+def _raw(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "raw_lines"), read_table(spark, folder, "file_layout")
+
+
+def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    return d.scan_delimited(read_table(spark, folder, "raw_lines"))
+
+
+def scan_with_layout(spark: SparkSession, folder: str) -> DataFrame:
+    raw, layout = _raw(spark, folder)
+    return d.scan_with_layout(raw, layout, "assessor", "building")
+
+
+def scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    raw, layout = _raw(spark, folder)
+    return d.scan_inferred(raw, layout)
+
+
+def scan_states(spark: SparkSession, folder: str) -> DataFrame:
+    raw, layout = _raw(spark, folder)
+    return d.scan_states(raw, layout, read_table(spark, folder, "state_codes"))
+
+
+def raw_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    raw, layout = _raw(spark, folder)
+    return ingest.quarantine_raw_lines(raw, layout, fresh_path(spark, "quarantine"))
+
+
+def limit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return d.limit_rows(read_table(spark, folder, "raw_lines"), 100)
+
+
+def ingest_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    raw, layout = _raw(spark, folder)
+    return ingest.ingest_raw_files(raw, layout, fresh_path(spark, "ingest"))["transfer_main"]
+
+
+def current_parcel_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    main = read_table(spark, folder, "assessor_main")
+    return ingest.current_parcel_upsert(main, 1500, fresh_path(spark, "current_parcels"))
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def latest_transaction_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    source = f"{folder.rstrip('/')}/transfer_main.parquet"
+    return live.run_latest_transactions(spark, source, fresh_path(spark, "latest_transaction_stream"))
+
+
+def streaming_sales_counts_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    source = f"{folder.rstrip('/')}/transfer_main.parquet"
+    return live.run_deed_counts(spark, source, fresh_path(spark, "deed_counts_stream"))

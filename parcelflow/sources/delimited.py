@@ -111,7 +111,7 @@ def bind_table(parsed: DataFrame, dataset: str, table: str, fields: Sequence[str
     )
     cols, bad = [], F.lit(False)
     for i, name in enumerate(fields):
-        value, failed = typed_field(F.col("fields").getItem(i), declared_type(name))
+        value, failed = typed_field(F.get(F.col("fields"), i), declared_type(name))
         cols.append(value.alias(name))
         bad = bad | failed
     return rows.select(STATE, "line_no", *cols, bad.alias("_bad"), "path", "line")
@@ -162,7 +162,7 @@ def scan_inferred(raw_lines: DataFrame, layout: DataFrame) -> DataFrame:
     parsed = parse_lines(raw_lines, layout).where(F.col("n_fields") == F.col("n_expected"))
     aggs = []
     for i in range(width):
-        v = F.col("fields").getItem(i)
+        v = F.get(F.col("fields"), i)
         is_int = v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull()
         aggs += [
             F.count(v).alias(f"p{i}"),

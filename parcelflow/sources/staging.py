@@ -46,7 +46,7 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, path: str, partition_by: str | None = STATE) -> DataFrame:
+def stage(df: DataFrame, path: str, partition_by: str | list[str] | None = STATE) -> DataFrame:
     """Write ``df`` as Parquet (partitioned by state) and read it back with its schema.
 
     Reading back with the written schema keeps a partition value such as
@@ -54,14 +54,15 @@ def stage(df: DataFrame, path: str, partition_by: str | None = STATE) -> DataFra
     """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        writer = writer.partitionBy(*parts)
     writer.parquet(path)
     spark = df.sparkSession
     out = spark.read.schema(df.schema).parquet(path)
     return out.select(*df.columns)
 
 
-def stage_shared(df: DataFrame, name: str, partition_by: str | None = STATE) -> DataFrame:
+def stage_shared(df: DataFrame, name: str, partition_by: str | list[str] | None = STATE) -> DataFrame:
     """``stage`` into a fresh folder under the shared root."""
     return stage(df, fresh_path(df.sparkSession, name), partition_by)
 
