@@ -160,7 +160,8 @@ def orphan_transactions(tables: Tables, attributes: DataFrame | None = None) ->
     """Clean transactions with no residential building on a current parcel record."""
     attributes = h.property_attributes(tables) if attributes is None else attributes
     parcels = attributes.select(STATE, "import_parcel_id").distinct()
-    return h.clean_transactions(tables).join(parcels, [STATE, "import_parcel_id"], "left_anti")
+    clean = h.clean_transactions(tables)
+    return clean.join(parcels, [STATE, "import_parcel_id"], "left_anti").select(*clean.columns)
 
 
 def parcels_without_sales(tables: Tables, attributes: DataFrame | None = None) -> DataFrame:
