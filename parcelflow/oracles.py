@@ -6,6 +6,10 @@ their own names; the tests compare every such query with its statement.
 
 from __future__ import annotations
 
-from parcelflow.plans import hedonics_sql
+from parcelflow.plans import hedonics_sql, market_sql, quality_sql
 
-ORACLE_SQL: dict[str, str] = {**hedonics_sql.ORACLE_SQL}
+ORACLE_SQL: dict[str, str] = {
+    **hedonics_sql.ORACLE_SQL,
+    **market_sql.ORACLE_SQL,
+    **quality_sql.ORACLE_SQL,
+}
