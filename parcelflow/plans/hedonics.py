@@ -69,7 +69,7 @@ def max_building_area(tables: Tables, kinds: Iterable[str] = AREA_KINDS) -> Data
     A partial aggregate runs before the shuffle, so repeated rows and hot
     buildings cost one row per map task.
     """
-    areas = keep_codes(tables["assessor_area"], "building_area_stnd_code", kinds)
+    areas = counted_areas(tables, kinds)
     return areas.groupBy(*BUILDING_KEY).agg(F.max("building_area_sq_ft").alias("sqfeet"))
 
 
@@ -112,6 +112,18 @@ def property_attributes_of(
     )
 
 
+def parcel_buildings(tables: Tables, uses: Iterable[str] = RESIDENTIAL_USES) -> DataFrame:
+    """Residential buildings of each parcel's current record, before floor areas are added."""
+    parcels = _parcel_projection(latest_parcel(tables))
+    buildings = residential_buildings(tables, uses).select(STATE, *BUILDING_COLUMNS)
+    return parcels.join(buildings, [STATE, "row_id"], "inner")
+
+
+def counted_areas(tables: Tables, kinds: Iterable[str] = AREA_KINDS) -> DataFrame:
+    """Reported floor-area rows of the kinds that count toward a building's area."""
+    return keep_codes(tables["assessor_area"], "building_area_stnd_code", kinds)
+
+
 def parcel_building_versions(tables: Tables, uses: Iterable[str] = RESIDENTIAL_USES) -> DataFrame:
     """Every assessor record version joined to its residential buildings.
 
@@ -160,6 +172,16 @@ def latest_transaction(tables: Tables) -> DataFrame:
     return latest(tables["transfer_main"], ["trans_id"])
 
 
+def extra_parcel_links(tables: Tables) -> DataFrame:
+    """Current links numbered above 1: the marks of transactions covering several parcels."""
+    return latest_link(tables).where(F.col("property_sequence_number") > 1)
+
+
+def kept_transactions(tables: Tables, classes: Iterable[str] = DATA_CLASSES) -> DataFrame:
+    """Current transaction records of the kept data classes (class checked after the version choice)."""
+    return keep_codes(latest_transaction(tables), "data_class_stnd_code", classes)
+
+
 def clean_transactions(tables: Tables, classes: Iterable[str] = DATA_CLASSES) -> DataFrame:
     """Current single-parcel transactions of the kept data classes, with their parcel.
 
@@ -167,8 +189,7 @@ def clean_transactions(tables: Tables, classes: Iterable[str] = DATA_CLASSES) ->
     class removes the transaction rather than reviving an older one.
     """
     links = single_parcel_links(tables)
-    records = latest_transaction(tables).select(STATE, *TRANSACTION_COLUMNS)
-    records = keep_codes(records, "data_class_stnd_code", classes).drop(VERSION)
+    records = kept_transactions(tables, classes).select(STATE, *TRANSACTION_COLUMNS).drop(VERSION)
     joined = links.join(records, TRANSACTION_KEY, "inner")
     rest = [c for c in TRANSACTION_COLUMNS if c not in ("trans_id", VERSION)]
     return joined.select(STATE, "trans_id", "property_sequence_number", "import_parcel_id", *rest)

@@ -121,7 +121,35 @@ SELECT * REPLACE (
   {', '.join(f"CASE WHEN {valid_date_sql(c)} THEN CAST(strptime({c}, '%Y-%m-%d') AS DATE) END AS {c}" for c in ('recording_date', 'document_date', 'signature_date', 'effective_date'))})
 FROM latest_transaction"""
 
+PROJECT_PARCELS_SQL = f"SELECT state_fips, {PARCEL_COLS} FROM assessor_main"
+PROJECT_BUILDINGS_SQL = f"SELECT state_fips, row_id, building_or_improvement_number, {BUILDING_REST} FROM assessor_building"
+PROJECT_LINKS_SQL = "SELECT state_fips, trans_id, property_sequence_number, load_id, import_parcel_id FROM transfer_property"
+PROJECT_TRANSACTIONS_SQL = (
+    "SELECT state_fips, trans_id, load_id, recording_date, document_date, signature_date, effective_date, "
+    "sales_price_amount, loan_amount, sales_price_amount_stnd_code, loan_amount_stnd_code, data_class_stnd_code, "
+    "document_type_stnd_code, partial_interest_transfer_stnd_code, intra_family_transfer_flag, "
+    "transfer_tax_exempt_flag, property_use_stnd_code, assessment_land_use_stnd_code, occupancy_status_stnd_code "
+    "FROM transfer_main"
+)
+FILTER_AREA_CODES_SQL = f"SELECT * FROM assessor_area WHERE building_area_stnd_code IN {AREA_KINDS_SQL}"
+FILTER_DATA_CLASS_SQL = f"WITH {LATEST_TRANSACTION_CTE} SELECT * FROM latest_transaction WHERE data_class_stnd_code IN {DATA_CLASSES_SQL}"
+FILTER_EXTRA_PARCELS_SQL = f"WITH {LATEST_LINK_CTE} SELECT * FROM latest_link WHERE property_sequence_number > 1"
+JOIN_PARCEL_BUILDINGS_SQL = f"""WITH {LATEST_PARCEL_CTE}
+SELECT p.state_fips, p.row_id, {', '.join('p.' + c.strip() for c in PARCEL_COLS.split(',') if c.strip() != 'row_id')},
+       b.building_or_improvement_number, {', '.join('b.' + c.strip() for c in BUILDING_REST.split(','))}
+FROM latest_parcel p JOIN assessor_building b ON b.state_fips = p.state_fips AND b.row_id = p.row_id
+WHERE b.property_land_use_stnd_code IN {RESIDENTIAL_SQL}"""
+
 ORACLE_SQL = {
+    "project_parcels": PROJECT_PARCELS_SQL,
+    "project_buildings": PROJECT_BUILDINGS_SQL,
+    "project_links": PROJECT_LINKS_SQL,
+    "project_transactions": PROJECT_TRANSACTIONS_SQL,
+    "filter_area_codes": FILTER_AREA_CODES_SQL,
+    "filter_data_class": FILTER_DATA_CLASS_SQL,
+    "filter_extra_parcels": FILTER_EXTRA_PARCELS_SQL,
+    "join_parcel_buildings": JOIN_PARCEL_BUILDINGS_SQL,
+    "write_by_state": HEDONICS_SQL,
     "hedonics": HEDONICS_SQL,
     "property_attributes": PROPERTY_ATTRIBUTES_SQL,
     "clean_transactions": CLEAN_TRANSACTIONS_SQL,

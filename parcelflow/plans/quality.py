@@ -288,3 +288,18 @@ def hedonics_state_summary(
     out = out.join(codes, STATE, "left")
     return out.select(STATE, "state_abbr", F.col("n_rows").cast("long").alias("n_rows"),
                       "n_transactions", "n_parcels", "n_buildings")
+
+
+def state_abbreviations(tables: Tables, state_codes: DataFrame) -> DataFrame:
+    """Distinct states of the source tables with their abbreviation from the state list.
+
+    The state list has one row per standard state and territory, a fixed
+    bound, so it is broadcast.
+    """
+    present = None
+    for df in tables.values():
+        states = df.select(STATE).distinct()
+        present = states if present is None else present.unionByName(states)
+    present = present.distinct()
+    codes = F.broadcast(state_codes.select(STATE, "state_abbr"))
+    return present.join(codes, STATE, "left").select(STATE, "state_abbr")

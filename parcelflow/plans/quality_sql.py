@@ -144,7 +144,15 @@ SELECT h.state_fips, any_value(s.state_abbr) AS state_abbr, count(*) AS n_rows,
        count(DISTINCT (h.row_id, h.building_or_improvement_number)) AS n_buildings
 FROM hedonics h LEFT JOIN state_codes s ON s.state_fips = h.state_fips GROUP BY h.state_fips"""
 
+LOOKUP_STATE_CODES_SQL = """
+WITH present AS (
+  SELECT state_fips FROM assessor_main UNION SELECT state_fips FROM assessor_building
+  UNION SELECT state_fips FROM assessor_area UNION SELECT state_fips FROM transfer_property
+  UNION SELECT state_fips FROM transfer_main)
+SELECT p.state_fips, s.state_abbr FROM present p LEFT JOIN state_codes s ON s.state_fips = p.state_fips"""
+
 ORACLE_SQL = {
+    "lookup_state_codes": LOOKUP_STATE_CODES_SQL,
     "key_uniqueness": KEY_UNIQUENESS_SQL,
     "duplicate_keys": DUPLICATE_KEYS_SQL,
     "duplicate_parcel_versions": DUPLICATE_PARCEL_VERSIONS_SQL,

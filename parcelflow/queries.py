@@ -10,11 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.functions.codes import SOURCE_TABLES
+from parcelflow.functions.codes import (
+    BUILDING_COLUMNS,
+    LINK_COLUMNS,
+    PARCEL_COLUMNS,
+    SOURCE_TABLES,
+    STATE,
+    TRANSACTION_COLUMNS,
+)
+from parcelflow.operators.filters import project
 from parcelflow.plans import hedonics as h
 from parcelflow.plans import ingest, market, models, networks, quality, versions_in_time
 from parcelflow.sources import delimited as d
 from parcelflow.sources.staging import fresh_path, stage_shared
+from parcelflow.sources.staging import write_by_state as save_by_state
 from parcelflow.sources.tables import load_tables, read_table
 from parcelflow.streaming import current as live
 
@@ -101,6 +110,64 @@ def county_specific_floor_area(spark: SparkSession, folder: str) -> DataFrame:
     return versions_in_time.county_specific_floor_area(tables, versions_in_time.observed_county_rules(tables))
 
 
+# ------------------------------------------------------------ job building blocks
+
+
+def project_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """The assessor columns the job carries: ids, address, location, lot and tax."""
+    return project(read_table(spark, folder, "assessor_main"), [STATE, *PARCEL_COLUMNS])
+
+
+def project_buildings(spark: SparkSession, folder: str) -> DataFrame:
+    """The building columns the job carries: ids, age, rooms, utilities and land use."""
+    return project(read_table(spark, folder, "assessor_building"), [STATE, *BUILDING_COLUMNS])
+
+
+def project_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that tie a transaction to a parcel."""
+    return project(read_table(spark, folder, "transfer_property"), [STATE, *LINK_COLUMNS])
+
+
+def project_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction columns the job carries: ids, dates, amounts, classes and flags."""
+    return project(read_table(spark, folder, "transfer_main"), [STATE, *TRANSACTION_COLUMNS])
+
+
+def filter_area_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return h.counted_areas(_tables(spark, folder, ("assessor_area",)))
+
+
+def filter_data_class(spark: SparkSession, folder: str) -> DataFrame:
+    return h.kept_transactions(_tables(spark, folder, ("transfer_main",)))
+
+
+def filter_extra_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    return h.extra_parcel_links(_tables(spark, folder, ("transfer_property",)))
+
+
+def join_parcel_buildings(spark: SparkSession, folder: str) -> DataFrame:
+    return h.parcel_buildings(_tables(spark, folder, ("assessor_main", "assessor_building")))
+
+
+def lookup_state_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state present in the source tables with its abbreviation (null when not standard)."""
+    return quality.state_abbreviations(_tables(spark, folder), read_table(spark, folder, "state_codes"))
+
+
+def write_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the hedonics dataset partitioned by state under the shared folder and read it back."""
+    path = fresh_path(spark, "hedonics_by_state")
+    result = h.hedonics(_tables(spark, folder))
+    save_by_state(result, path)
+    return spark.read.schema(result.schema).parquet(path).select(*result.columns)
+
+
+def scan_repartitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered building lines bound to their layout, spread over 100 partitions."""
+    raw, layout = _raw(spark, folder)
+    return d.scan_with_layout(raw, layout, "assessor", "building").repartition(100, STATE, "line_no")
+
+
 # --------------------------------------------------------------- market studies
 
 
