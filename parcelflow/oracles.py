@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from parcelflow.plans import hedonics_sql, market_sql, quality_sql
 from parcelflow.sources import delimited_sql
+from parcelflow.streaming import current_sql
 
 ORACLE_SQL: dict[str, str] = {
     **hedonics_sql.ORACLE_SQL,
     **market_sql.ORACLE_SQL,
     **quality_sql.ORACLE_SQL,
     **delimited_sql.ORACLE_SQL,
+    **current_sql.ORACLE_SQL,
 }

@@ -41,7 +41,22 @@ LIMIT_ROWS_SQL = """
 SELECT path, line_no, line FROM (
   SELECT *, row_number() OVER (PARTITION BY path ORDER BY line_no) AS _n FROM raw_lines) WHERE _n <= 100"""
 
+SCAN_INFERRED_SQL = f"""WITH {PARSED_CTE},
+cells AS (
+  SELECT dataset, table_name, u.i::INTEGER AS ordinal, u.v
+  FROM parsed, unnest(fields) WITH ORDINALITY AS u(v, i) WHERE n_fields = n_expected),
+stats AS (
+  SELECT dataset, table_name, ordinal, count(v) AS n_present,
+         count_if(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS n_int,
+         count_if(regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS n_dec
+  FROM cells GROUP BY ALL)
+SELECT l.dataset, l.table_name, l.field_name, l.ordinal::INTEGER AS ordinal,
+       CASE WHEN coalesce(s.n_present, 0) = 0 THEN 'string' WHEN s.n_int = s.n_present THEN 'bigint'
+            WHEN s.n_dec = s.n_present THEN 'double' ELSE 'string' END AS inferred_type
+FROM file_layout l LEFT JOIN stats s ON s.dataset = l.dataset AND s.table_name = l.table_name AND s.ordinal = l.ordinal"""
+
 ORACLE_SQL = {
+    "scan_inferred": SCAN_INFERRED_SQL,
     "scan_delimited": SCAN_DELIMITED_SQL,
     "raw_line_quarantine": RAW_LINE_QUARANTINE_SQL,
     "scan_states": SCAN_STATES_SQL,
