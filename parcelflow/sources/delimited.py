@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.codes import DELIVERED_FILES, STATE, declared_type
@@ -193,8 +193,6 @@ def limit_rows(raw_lines: DataFrame, n: int) -> DataFrame:
     """
     if n < 0:
         return raw_lines
-    from pyspark.sql import Window
-
     w = Window.partitionBy("path").orderBy("line_no")
     return raw_lines.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
 
@@ -202,13 +200,27 @@ def limit_rows(raw_lines: DataFrame, n: int) -> DataFrame:
 def lines_from_text(spark: SparkSession, root: str) -> DataFrame:
     """Delivered text files under ``root`` as ``path, line_no, line``.
 
-    ``path`` is relative to ``root``. Spark's line reader gives no row index,
-    so each file is read whole by one task (``wholetext``) and split there;
-    delivered files are one per state and kind, sized for that. NUL characters
-    and carriage returns are left in place for ``clean_line``.
+    ``path`` is relative to ``root``. Files are read with the splittable line
+    reader, so a large file spreads over many tasks. Lines end at ``\\n`` only;
+    carriage returns and NUL characters stay in place for ``clean_line``.
+
+    The line reader gives no row index, so ``line_no`` is rebuilt from the
+    splits: within a split, rows come in file order and carry consecutive
+    ``monotonically_increasing_id`` values; a small aggregate counts each
+    split's lines, and a window over the splits of a file (one row per split,
+    a few per gigabyte) turns the counts into offsets.
     """
-    files = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/*/*/*.txt")
+    files = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/*/*.txt")
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+\.txt)$", 1)
-    body = F.regexp_replace("value", "\\n\\z", "")
-    lines = files.select(rel.alias("path"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    lines = files.select(
+        rel.alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = lines.join(splits.select("path", "_block", "_first", "_offset"), ["path", "_block"], "inner")
+    line_no = F.col("_offset") + (F.col("_id") - F.col("_first")) + 1
+    return numbered.select("path", line_no.cast("long").alias("line_no"), "line")

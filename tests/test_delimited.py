@@ -61,3 +61,30 @@ def test_limit_rows_per_file(spark):
     got = sorted((r.path, r.line_no) for r in d.limit_rows(raw, 3).collect())
     assert got == sorted([(P, 1), (P, 2), (P, 3), ("44/assessor/Main.txt", 1), ("44/assessor/Main.txt", 2)])
     assert d.limit_rows(raw, -1).count() == 9
+
+
+def test_text_files_round_trip_with_line_numbers(spark, small, tmp_path):
+    """Delivered lines written as files and read back in many small splits keep their numbers."""
+    from collections import defaultdict
+
+    from parcelflow.sources.tables import read_table
+
+    raw = read_table(spark, small, "raw_lines")
+    by_file = defaultdict(dict)
+    for r in raw.collect():
+        by_file[r.path][r.line_no] = r.line
+    for path, lines in by_file.items():
+        assert sorted(lines) == list(range(1, len(lines) + 1))
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(("\n".join(lines[i] for i in sorted(lines)) + "\n").encode("utf-8"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        back = d.lines_from_text(spark, str(tmp_path))
+        got = sorted((r.path, r.line_no, r.line) for r in back.collect())
+        assert back.rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = sorted((p, i, s) for p, lines in by_file.items() for i, s in lines.items())
+    assert got == want
