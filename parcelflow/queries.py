@@ -380,6 +380,17 @@ def ingest_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_raw_files(raw, layout, fresh_path(spark, "ingest"))["transfer_main"]
 
 
+def hedonics_from_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The hedonics dataset of the states delivered only as text files.
+
+    The delivered lines are parsed and typed once (malformed lines go to the
+    quarantine), and the typed tables feed the same hedonics job.
+    """
+    raw, layout = _raw(spark, folder)
+    typed = ingest.ingest_raw_files(raw, layout, fresh_path(spark, "ingest"))
+    return h.hedonics({name: typed[name] for name in SOURCE_TABLES})
+
+
 def current_parcel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     main = read_table(spark, folder, "assessor_main")
     return ingest.current_parcel_upsert(main, 1500, fresh_path(spark, "current_parcels"))

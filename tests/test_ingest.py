@@ -100,3 +100,25 @@ def test_upsert_equals_latest(spark, odd, tmp_path):
     main = read_table(spark, odd, "assessor_main")
     merged = ingest.current_parcel_upsert(main, 1500, str(tmp_path / "upsert"))
     assert rows_of(merged) == rows_of(h.latest_parcel({"assessor_main": main}).select(*merged.columns))
+
+
+def test_hedonics_from_raw_files_matches_python_parse(spark, small, raw):
+    """The text-file hedonics equal the hedonics job over tables parsed line by line in Python."""
+    from parcelflow import queries
+
+    lines, layout = raw
+    raw_rows, layout_rows = lines.collect(), layout.collect()
+    tables = {}
+    for (dataset, table), name in {
+        ("assessor", "main"): "assessor_main",
+        ("assessor", "building"): "assessor_building",
+        ("assessor", "building_areas"): "assessor_area",
+        ("transaction", "property_info"): "transfer_property",
+        ("transaction", "main"): "transfer_main",
+    }.items():
+        names = [r.field_name for r in sorted((r for r in layout_rows if (r.dataset, r.table_name) == (dataset, table)), key=lambda r: r.ordinal)]
+        schema = ", ".join(["state_fips string", "line_no bigint"] + [f"{n} {declared_type(n)}" for n in names])
+        tables[name] = spark.createDataFrame(_brute_force(raw_rows, layout_rows, dataset, table), schema)
+    want = rows_of(h.hedonics(tables))
+    got = rows_of(queries.hedonics_from_raw_files(spark, small))
+    assert got == want and sum(want.values()) > 0
