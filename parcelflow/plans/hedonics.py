@@ -40,6 +40,7 @@ from parcelflow.functions.codes import (
     VERSION,
 )
 from parcelflow.operators.filters import keep_codes
+from parcelflow.operators.joins import equi_join
 from parcelflow.operators.versions import latest
 
 Tables = Mapping[str, DataFrame]
@@ -81,13 +82,14 @@ def property_attributes(
     tables: Tables,
     uses: Iterable[str] = RESIDENTIAL_USES,
     kinds: Iterable[str] = AREA_KINDS,
+    null_safe: bool = False,
 ) -> DataFrame:
     """One row per residential building on each parcel's current record, with ``sqfeet``.
 
     The version choice comes first and the building join second, so a
     superseded record never brings its buildings back.
     """
-    return property_attributes_of(tables, _parcel_projection(latest_parcel(tables)), uses, kinds)
+    return property_attributes_of(tables, _parcel_projection(latest_parcel(tables)), uses, kinds, null_safe)
 
 
 def property_attributes_of(
@@ -95,12 +97,17 @@ def property_attributes_of(
     parcels: DataFrame,
     uses: Iterable[str] = RESIDENTIAL_USES,
     kinds: Iterable[str] = AREA_KINDS,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Attribute rows of the given assessor records (state plus ``PARCEL_COLUMNS``)."""
+    """Attribute rows of the given assessor records (state plus ``PARCEL_COLUMNS``).
+
+    With ``null_safe`` a building with no number takes the area of the
+    numberless area rows of its record.
+    """
     buildings = residential_buildings(tables, uses).select(STATE, *BUILDING_COLUMNS)
     area = max_building_area(tables, kinds)
     attrs = parcels.join(buildings, [STATE, "row_id"], "inner")
-    attrs = attrs.join(area, BUILDING_KEY, "left")
+    attrs = equi_join(attrs, area, BUILDING_KEY, "left", null_safe)
     building_rest = [c for c in BUILDING_COLUMNS if c not in ("row_id", "building_or_improvement_number")]
     return attrs.select(
         STATE,
@@ -210,7 +217,7 @@ ATTRIBUTE_OUTPUT = [
 HEDONICS_COLUMNS = [STATE, "import_parcel_id", *TRANSACTION_OUTPUT, *ATTRIBUTE_OUTPUT]
 
 
-def hedonics_from(transactions: DataFrame, attributes: DataFrame) -> DataFrame:
+def hedonics_from(transactions: DataFrame, attributes: DataFrame, null_safe: bool = False) -> DataFrame:
     """Pair each clean transaction with every residential building of its parcel.
 
     The join matches on state and parcel only, so a price repeats per building
@@ -218,17 +225,20 @@ def hedonics_from(transactions: DataFrame, attributes: DataFrame) -> DataFrame:
     buildings and many sales is a hot key; adaptive execution splits such a
     skewed partition of the sort-merge join across tasks.
     """
-    joined = transactions.join(attributes, PARCEL_KEY, "inner")
+    joined = equi_join(transactions, attributes, PARCEL_KEY, "inner", null_safe)
     return joined.select(*HEDONICS_COLUMNS)
 
 
-def hedonics(tables: Tables, attributes: DataFrame | None = None) -> DataFrame:
+def hedonics(tables: Tables, attributes: DataFrame | None = None, null_safe: bool = False) -> DataFrame:
     """The full hedonics dataset for all states, as one lazy plan.
 
-    ``attributes`` may be a staged copy of ``property_attributes``.
+    ``attributes`` may be a staged copy of ``property_attributes``. With
+    ``null_safe`` null keys match each other: transactions with no parcel id
+    pair with the buildings of the current record among parcels with no id,
+    and a building with no number takes the area of numberless area rows.
     """
-    attributes = property_attributes(tables) if attributes is None else attributes
-    return hedonics_from(clean_transactions(tables), attributes)
+    attributes = property_attributes(tables, null_safe=null_safe) if attributes is None else attributes
+    return hedonics_from(clean_transactions(tables), attributes, null_safe)
 
 
 # ------------------------------------------------------- per-transaction view

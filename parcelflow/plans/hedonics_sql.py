@@ -140,7 +140,15 @@ SELECT p.state_fips, p.row_id, {', '.join('p.' + c.strip() for c in PARCEL_COLS.
 FROM latest_parcel p JOIN assessor_building b ON b.state_fips = p.state_fips AND b.row_id = p.row_id
 WHERE b.property_land_use_stnd_code IN {RESIDENTIAL_SQL}"""
 
+HEDONICS_NULL_SAFE_SQL = HEDONICS_SQL.replace(
+    "AND a.building_or_improvement_number = b.building_or_improvement_number",
+    "AND a.building_or_improvement_number IS NOT DISTINCT FROM b.building_or_improvement_number",
+).replace(
+    "AND a.import_parcel_id = c.import_parcel_id", "AND a.import_parcel_id IS NOT DISTINCT FROM c.import_parcel_id"
+)
+
 ORACLE_SQL = {
+    "hedonics_null_safe": HEDONICS_NULL_SAFE_SQL,
     "project_parcels": PROJECT_PARCELS_SQL,
     "project_buildings": PROJECT_BUILDINGS_SQL,
     "project_links": PROJECT_LINKS_SQL,

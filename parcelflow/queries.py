@@ -48,6 +48,11 @@ def hedonics(spark: SparkSession, folder: str) -> DataFrame:
     return h.hedonics(_tables(spark, folder))
 
 
+def hedonics_null_safe(spark: SparkSession, folder: str) -> DataFrame:
+    """The hedonics dataset with null parcel ids and building numbers matching each other."""
+    return h.hedonics(_tables(spark, folder), null_safe=True)
+
+
 def property_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Residential buildings of current parcel records with floor area, staged by state."""
     return _staged_attributes(_tables(spark, folder, ASSESSOR))
