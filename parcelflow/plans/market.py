@@ -7,8 +7,8 @@ within its own groups first: a sale counts once per group it falls in.
 
 Counts and sums run as partial-then-final aggregates, so a hot county or
 parcel costs one partial row per map task. Exact medians and percentiles use
-Spark's ``percentile`` aggregate, which also combines map-side (a count per
-distinct value) before the shuffle.
+``exact_quantiles``, which ranks a group's distinct values across many tasks
+instead of gathering them in one.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.codes import DEED, FORECLOSURE, RESIDENTIAL_USES, STATE
 from parcelflow.functions.columns import month_of, parse_date, prefix, ratio
+from parcelflow.operators.quantiles import exact_quantiles
 from parcelflow.operators.sequences import consecutive_pairs
 from parcelflow.plans import hedonics as h
 
@@ -55,11 +56,10 @@ def _deed_sales_with_county(tables: Tables) -> DataFrame:
 def county_price_stats(tables: Tables) -> DataFrame:
     """Number, mean and exact median of deed sale prices per county and year."""
     sales = _deed_sales_with_county(tables).select(STATE, "trans_id", "fips", "year", PRICE).distinct()
-    price = F.col(PRICE).cast("double")
-    return sales.groupBy("fips", "year").agg(
-        F.count(F.lit(1)).alias("n_sales"),
-        F.avg(price).alias("mean_price"),
-        F.median(price).alias("median_price"),
+    stats = exact_quantiles(sales, ["fips", "year"], PRICE, {"median_price": 0.5})
+    return stats.select(
+        "fips", "year", F.col("n").alias("n_sales"),
+        (F.col("total").cast("double") / F.col("n")).alias("mean_price"), "median_price",
     )
 
 
@@ -72,10 +72,8 @@ def price_per_sqft_by_zip_year(tables: Tables) -> DataFrame:
     rows = rows.withColumn("year", F.year(parse_date("recording_date"))).where(F.col("year").isNotNull())
     rows = rows.withColumn("zip5", prefix("property_zip", 5)).where(F.col("zip5").isNotNull())
     per_sqft = F.col(PRICE).cast("double") / F.col("total_sqfeet")
-    return rows.groupBy(STATE, "zip5", "year").agg(
-        F.count(F.lit(1)).alias("n_sales"),
-        F.median(per_sqft).alias("median_price_per_sqft"),
-    )
+    stats = exact_quantiles(rows, [STATE, "zip5", "year"], per_sqft, {"median_price_per_sqft": 0.5})
+    return stats.select(STATE, "zip5", "year", F.col("n").alias("n_sales"), "median_price_per_sqft")
 
 
 def monthly_sales_volume(tables: Tables) -> DataFrame:
@@ -179,10 +177,10 @@ def loan_to_price_by_year(tables: Tables) -> DataFrame:
 def tax_amount_by_county(tables: Tables) -> DataFrame:
     """Tax levied per county and tax year on current parcel records."""
     parcels = h.latest_parcel(tables).where(F.col("tax_amount").isNotNull() & F.col("tax_year").isNotNull())
-    return parcels.groupBy("fips", "tax_year").agg(
-        F.count(F.lit(1)).alias("n_parcels"),
-        F.sum("tax_amount").alias("total_tax"),
-        F.median(F.col("tax_amount").cast("double")).alias("median_tax"),
+    stats = exact_quantiles(parcels, ["fips", "tax_year"], "tax_amount", {"median_tax": 0.5})
+    return stats.select(
+        "fips", "tax_year", F.col("n").alias("n_parcels"),
+        F.col("total").cast("decimal(29,4)").alias("total_tax"), "median_tax",
     )
 
 
@@ -237,10 +235,8 @@ def sales_by_building_age_band(tables: Tables, width: int = 10) -> DataFrame:
     """Deed sale rows and median price per building-age band of ``width`` years."""
     rows = _aged_deed_rows(tables).where(F.col("age") >= 0)
     rows = rows.withColumn("band", (F.floor(F.col("age") / width) * width).cast("int"))
-    return rows.groupBy(STATE, "band").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.median(F.col(PRICE).cast("double")).alias("median_price"),
-    )
+    stats = exact_quantiles(rows, [STATE, "band"], PRICE, {"median_price": 0.5})
+    return stats.select(STATE, "band", F.col("n").alias("n_rows"), "median_price")
 
 
 def land_use_mix_by_county(tables: Tables) -> DataFrame:
@@ -288,8 +284,8 @@ def price_outliers(tables: Tables, low_q: float = 0.01, high_q: float = 0.99) ->
     """Deed sales priced outside the [low_q, high_q] percentiles of their state and year."""
     sales = deed_sales(h.clean_transactions(tables)).select(STATE, "trans_id", "year", PRICE).distinct()
     price = F.col(PRICE).cast("double")
-    bounds = sales.groupBy(STATE, "year").agg(
-        F.percentile(price, low_q).alias("low"), F.percentile(price, high_q).alias("high")
+    bounds = exact_quantiles(sales, [STATE, "year"], PRICE, {"low": low_q, "high": high_q}).select(
+        STATE, "year", "low", "high"
     )
     joined = sales.join(bounds, [STATE, "year"], "inner")
     out = joined.where((price < F.col("low")) | (price > F.col("high")))
