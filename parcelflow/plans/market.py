@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.codes import DEED, FORECLOSURE, RESIDENTIAL_USES, STATE
 from parcelflow.functions.columns import month_of, parse_date, prefix, ratio
+from parcelflow.operators.joins import equi_join
 from parcelflow.operators.quantiles import exact_quantiles
 from parcelflow.operators.sequences import consecutive_pairs
 from parcelflow.plans import hedonics as h
@@ -184,6 +185,46 @@ def tax_amount_by_county(tables: Tables) -> DataFrame:
     )
 
 
+def effective_tax_rate_study(tables: Tables) -> DataFrame:
+    """Effective property-tax rate of sold homes per county and tax year, with its uniformity.
+
+    A sale's rate is the current record's ``tax_amount`` over the sale price,
+    for deed sales recorded in the record's tax year or the year before (the
+    sales that roll reflects). Per county and tax year: ``n_sales``, the exact
+    ``median_rate``, the coefficient of dispersion ``cod`` (mean absolute
+    deviation from the median, in percent of it) and the price-related
+    differential ``prd`` (mean rate over the price-weighted rate; above 1
+    means cheaper homes carry higher rates). The median is joined back as one
+    row per group, so a hot county's sales are never gathered in one task.
+    """
+    places = h.latest_parcel(tables).where(F.col("import_parcel_id").isNotNull()).select(
+        STATE, "import_parcel_id", "fips", "tax_amount", "tax_year"
+    )
+    sales = deed_sales(h.clean_transactions(tables)).select(STATE, "trans_id", "import_parcel_id", "year", PRICE)
+    rows = sales.join(places, [STATE, "import_parcel_id"], "inner").where(
+        (F.col("tax_amount") > 0) & F.col("year").between(F.col("tax_year") - 1, F.col("tax_year"))
+    )
+    rows = rows.select(STATE, "trans_id", "fips", "tax_year", "tax_amount", PRICE).distinct()
+    rows = rows.withColumn("rate", F.col("tax_amount").cast("double") / F.col(PRICE).cast("double"))
+    medians = exact_quantiles(rows, ["fips", "tax_year"], "rate", {"median_rate": 0.5}).select(
+        "fips", "tax_year", "median_rate"
+    )
+    joined = equi_join(rows, medians, ["fips", "tax_year"], "inner", null_safe=True)
+    out = joined.groupBy("fips", "tax_year").agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.max("median_rate").alias("median_rate"),
+        F.avg(F.abs(F.col("rate") - F.col("median_rate"))).alias("_mad"),
+        F.avg("rate").alias("_mean"),
+        F.sum(F.col("tax_amount").cast("double")).alias("_tax"),
+        F.sum(F.col(PRICE).cast("double")).alias("_price"),
+    )
+    return out.select(
+        "fips", "tax_year", "n_sales", "median_rate",
+        (F.lit(100.0) * F.col("_mad") / F.col("median_rate")).alias("cod"),
+        (F.col("_mean") / (F.col("_tax") / F.col("_price"))).alias("prd"),
+    )
+
+
 def top_counties_by_sales(tables: Tables, k: int = 3) -> DataFrame:
     """The ``k`` counties with the most deed sales in each state (ties by fips)."""
     sales = _deed_sales_with_county(tables).select(STATE, "trans_id", "fips").distinct()

@@ -153,7 +153,20 @@ SELECT s.state_fips, s.trans_id, s.year, s.sales_price_amount, b.low, b.high
 FROM s JOIN b USING (state_fips, year)
 WHERE s.sales_price_amount::DOUBLE < b.low OR s.sales_price_amount::DOUBLE > b.high"""
 
+EFFECTIVE_TAX_RATE_STUDY_SQL = f"""WITH {DEED_CTES},
+s AS (SELECT DISTINCT d.state_fips, d.trans_id, p.fips, p.tax_year, p.tax_amount, d.sales_price_amount
+      FROM deed d {COUNTY_JOIN}
+      WHERE p.tax_amount > 0 AND d.year BETWEEN p.tax_year - 1 AND p.tax_year),
+r AS (SELECT *, tax_amount::DOUBLE / sales_price_amount::DOUBLE AS rate FROM s),
+m AS (SELECT fips, tax_year, median(rate) AS median_rate FROM r GROUP BY fips, tax_year)
+SELECT r.fips, r.tax_year, count(*) AS n_sales, any_value(m.median_rate) AS median_rate,
+       100.0 * avg(abs(r.rate - m.median_rate)) / any_value(m.median_rate) AS cod,
+       avg(r.rate) / (sum(r.tax_amount::DOUBLE) / sum(r.sales_price_amount::DOUBLE)) AS prd
+FROM r JOIN m ON m.fips IS NOT DISTINCT FROM r.fips AND m.tax_year = r.tax_year
+GROUP BY r.fips, r.tax_year"""
+
 ORACLE_SQL = {
+    "effective_tax_rate_study": EFFECTIVE_TAX_RATE_STUDY_SQL,
     "county_price_stats": COUNTY_PRICE_STATS_SQL,
     "price_per_sqft_by_zip_year": PRICE_PER_SQFT_BY_ZIP_YEAR_SQL,
     "monthly_sales_volume": MONTHLY_SALES_VOLUME_SQL,

@@ -129,7 +129,11 @@ def observed_county_rules(tables: Tables, share: float = MIN_KIND_SHARE, kinds:
 
 def _areas_with_county(tables: Tables) -> DataFrame:
     """Area rows with the county (``fips``) of the assessor record they belong to."""
-    counties = tables["assessor_main"].select(STATE, "row_id", "fips").where(F.col("fips").isNotNull()).distinct()
+    # Keyed like the join below, so the duplicate removal and the join share one shuffle.
+    counties = (
+        tables["assessor_main"].select(STATE, "row_id", "fips").where(F.col("fips").isNotNull())
+        .dropDuplicates([STATE, "row_id"])
+    )
     return tables["assessor_area"].join(counties, [STATE, "row_id"], "inner")
 
 

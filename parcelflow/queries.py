@@ -212,6 +212,10 @@ def tax_amount_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return market.tax_amount_by_county(_tables(spark, folder, ("assessor_main",)))
 
 
+def effective_tax_rate_study(spark: SparkSession, folder: str) -> DataFrame:
+    return market.effective_tax_rate_study(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
 def top_counties_by_sales(spark: SparkSession, folder: str) -> DataFrame:
     return market.top_counties_by_sales(_tables(spark, folder, ("assessor_main",) + TRANSFER))
 
