@@ -112,16 +112,21 @@ def time_consistent_hedonics(tables: Tables) -> DataFrame:
 MIN_KIND_SHARE = 0.05
 
 
+def _building() -> F.Column:
+    """A building as one value: a struct is never null, so a building with no number still counts."""
+    return F.struct(STATE, "row_id", "building_or_improvement_number")
+
+
 def observed_county_rules(tables: Tables, share: float = MIN_KIND_SHARE, kinds: Iterable[str] = AREA_KINDS) -> DataFrame:
     """``(fips, building_area_stnd_code)``: the standard kinds each county reports on at least ``share`` of its buildings."""
     areas = _areas_with_county(tables)
     measured = areas.where(F.col("building_area_sq_ft").isNotNull())
     buildings = measured.groupBy("fips").agg(
-        F.count_distinct(STATE, "row_id", "building_or_improvement_number").alias("_n")
+        F.count_distinct(_building()).alias("_n")
     )
     standard = measured.where(F.col("building_area_stnd_code").isin(list(kinds)))
     per_kind = standard.groupBy("fips", "building_area_stnd_code").agg(
-        F.count_distinct(STATE, "row_id", "building_or_improvement_number").alias("_k")
+        F.count_distinct(_building()).alias("_k")
     )
     rules = per_kind.join(buildings, "fips", "inner").where(F.col("_k") >= F.col("_n") * share)
     return rules.select("fips", "building_area_stnd_code")

@@ -60,3 +60,45 @@ def test_county_rules_default_to_standard(spark, tables):
         assert r.sqfeet_county == r.sqfeet_standard
         if key in std:
             assert r.sqfeet_standard == std[key]
+
+
+def test_observed_county_rules_brute_force(spark, tables):
+    """Rules and county floor areas recomputed in plain Python from the collected rows."""
+    from parcelflow.functions.codes import AREA_KINDS
+
+    fips_of = {(r.state_fips, r.row_id): r.fips for r in tables["assessor_main"].collect() if r.fips is not None}
+    areas = [r for r in tables["assessor_area"].collect() if (r.state_fips, r.row_id) in fips_of]
+    measured = defaultdict(set)
+    per_kind = defaultdict(set)
+    for r in areas:
+        if r.building_area_sq_ft is None:
+            continue
+        b = (r.state_fips, r.row_id, r.building_or_improvement_number)
+        county = fips_of[(r.state_fips, r.row_id)]
+        measured[county].add(b)
+        if r.building_area_stnd_code in AREA_KINDS:
+            per_kind[(county, r.building_area_stnd_code)].add(b)
+    want_rules = {k for k, v in per_kind.items() if len(v) >= len(measured[k[0]]) * vt.MIN_KIND_SHARE}
+    rules = vt.observed_county_rules(tables)
+    assert {(r.fips, r.building_area_stnd_code) for r in rules.collect()} == want_rules
+
+    ruled = {c for c, _ in want_rules}
+    best = {}
+    for r in areas:
+        county = fips_of[(r.state_fips, r.row_id)]
+        key = (r.state_fips, county, r.row_id, r.building_or_improvement_number)
+        counted = (county, r.building_area_stnd_code) in want_rules if county in ruled else r.building_area_stnd_code in AREA_KINDS
+        best.setdefault(key, None)
+        if counted and r.building_area_sq_ft is not None:
+            best[key] = r.building_area_sq_ft if best[key] is None else max(best[key], r.building_area_sq_ft)
+    got = {(r.state_fips, r.fips, r.row_id, r.building_or_improvement_number): r.sqfeet_county for r in vt.county_specific_floor_area(tables, rules).collect()}
+    assert got == best
+
+
+def test_repartitioned_scan_keeps_rows(spark, small):
+    from helpers import rows_of
+    from parcelflow import queries
+
+    spread = queries.scan_repartitioned(spark, small)
+    assert spread.rdd.getNumPartitions() == 100
+    assert rows_of(spread) == rows_of(queries.scan_with_layout(spark, small))
