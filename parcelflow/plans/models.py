@@ -67,8 +67,8 @@ def model_observations(tables: Tables) -> DataFrame:
     )
 
 
-def moment_statistics(obs: DataFrame) -> DataFrame:
-    """Per state: count, means, and population (co)variances of features and ``y``.
+def moment_statistics(obs: DataFrame, keys: tuple[str, ...] = (STATE,)) -> DataFrame:
+    """Per ``keys`` (the state by default): count, means, and population (co)variances of features and ``y``.
 
     Spark's ``covar_pop`` and ``var_pop`` update co-moments incrementally and
     merge partial results, which is both map-side combined and numerically
@@ -80,7 +80,7 @@ def moment_statistics(obs: DataFrame) -> DataFrame:
     for i, a in enumerate(names):
         for b in names[i:]:
             aggs.append(F.covar_pop(a, b).alias(f"c_{a}__{b}"))
-    return obs.groupBy(STATE).agg(*aggs)
+    return obs.groupBy(*keys).agg(*aggs)
 
 
 def _cov(row: pd.Series, a: str, b: str) -> float:
@@ -155,6 +155,56 @@ def hedonic_model_holdout_error(tables: Tables, from_year: int = HOLDOUT_FROM_YE
     return out.select(STATE, F.col("n_train").cast("long"), "n_test", F.sqrt("mse").alias("rmse"))
 
 
+# ------------------------------------------------------- hedonic price index
+
+HEDONIC_INDEX_SCHEMA = "state_fips string, year int, n_obs bigint, index double"
+
+
+def _hedonic_index_group(stats: pd.DataFrame) -> pd.DataFrame:
+    """Year effects of one state from its per-year moments (fixed effects by demeaning).
+
+    With a dummy per year, the feature slopes come from the pooled within-year
+    (co)variances, sum over years of n_t * cov_t; each year's effect is then
+    mean(y_t) - b . mean(x_t), and the index is exp of the effect relative to
+    the state's first year.
+    """
+    state = stats[STATE].iloc[0]
+    stats = stats.sort_values("year")
+    if int(stats["n"].sum()) < MIN_OBSERVATIONS:
+        return pd.DataFrame(columns=["state_fips", "year", "n_obs", "index"])
+    k = len(FEATURES)
+    n = stats["n"].to_numpy(float)
+    wxx = np.zeros((k, k))
+    wxy = np.zeros(k)
+    for i, a in enumerate(FEATURES):
+        wxy[i] = float((n * stats.apply(lambda r: _cov(r, a, "y"), axis=1).to_numpy(float)).sum())
+        for j, b in enumerate(FEATURES):
+            wxx[i, j] = float((n * stats.apply(lambda r: _cov(r, a, b), axis=1).to_numpy(float)).sum())
+    scale = np.sqrt(np.diag(wxx))
+    if not np.all(np.isfinite(wxx)) or np.any(scale <= 0):
+        return pd.DataFrame(columns=["state_fips", "year", "n_obs", "index"])
+    if np.linalg.eigvalsh(wxx / np.outer(scale, scale)).min() <= RANK_TOLERANCE:
+        return pd.DataFrame(columns=["state_fips", "year", "n_obs", "index"])
+    slopes = np.linalg.solve(wxx, wxy)
+    means = stats[[f"m_{f}" for f in FEATURES]].to_numpy(float)
+    effects = stats["m_y"].to_numpy(float) - means @ slopes
+    index = 100.0 * np.exp(effects - effects[0])
+    return pd.DataFrame(
+        {STATE: state, "year": stats["year"].astype(int).to_numpy(), "n_obs": n.astype(int), "index": index}
+    )
+
+
+def hedonic_price_index(tables: Tables) -> DataFrame:
+    """Quality-adjusted price index per state and year from a hedonic model with year effects.
+
+    ln(price) is regressed on the hedonic features and a dummy per recording
+    year. Spark reduces the sales to per (state, year) moments; only the small
+    per-state system is solved in pandas. The state's first year is 100.
+    """
+    stats = moment_statistics(model_observations(tables), (STATE, "year"))
+    return stats.groupBy(STATE).applyInPandas(_hedonic_index_group, HEDONIC_INDEX_SCHEMA)
+
+
 # ----------------------------------------------------------- repeat-sales index
 
 INDEX_SCHEMA = "state_fips string, year int, index double"

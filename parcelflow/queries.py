@@ -271,6 +271,10 @@ def hedonic_model_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
     return models.hedonic_model_holdout_error(_tables(spark, folder))
 
 
+def hedonic_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return models.hedonic_price_index(_tables(spark, folder))
+
+
 def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
     return models.repeat_sales_index(_tables(spark, folder, TRANSFER))
 

@@ -87,3 +87,22 @@ def test_repeat_sales_index_matches_dense_lstsq(tables):
         for year, b in zip(years, beta):
             assert got[(state, year)] == pytest.approx(100.0 * np.exp(b), rel=1e-6)
         assert {y for (s, y) in got if s == state} == linked
+
+
+def test_hedonic_price_index_matches_dummy_regression(tables):
+    obs = models.model_observations(tables).toPandas()
+    got = {(r["state_fips"], r["year"]): (r["n_obs"], r["index"]) for r in models.hedonic_price_index(tables).collect()}
+    for state, g in obs.groupby("state_fips"):
+        years = sorted(g.year.unique())
+        x = np.column_stack(
+            [g[f].to_numpy(float) for f in FEATURES] + [(g.year == yr).to_numpy(float) for yr in years]
+        )
+        if len(g) < models.MIN_OBSERVATIONS or np.linalg.matrix_rank(x) < x.shape[1]:
+            assert not any(s == state for s, _ in got)
+            continue
+        beta = np.linalg.lstsq(x, g["y"].to_numpy(float), rcond=None)[0]
+        effects = beta[len(FEATURES):]
+        for yr, eff in zip(years, effects):
+            n_obs, index = got[(state, int(yr))]
+            assert n_obs == int((g.year == yr).sum())
+            assert index == pytest.approx(100.0 * np.exp(eff - effects[0]), rel=1e-6)
