@@ -51,7 +51,7 @@ def ship_by_value(module_name: str) -> None:
     """Send the functions of ``module_name`` to Python workers by value.
 
     Pandas functions used in ``applyInPandas`` are otherwise pickled by
-    reference and need the package installed on every executor. On a cluster
+    module name and need the package installed on every executor. On a cluster
     that ships the package with ``--py-files`` this changes nothing.
     """
     import sys

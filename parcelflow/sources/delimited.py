@@ -10,7 +10,7 @@ The input is a DataFrame of ``path, line_no, line`` (``raw_lines``), with
 ``path = <state_fips>/<assessor|transaction>/<File>.txt``; ``lines_from_text``
 builds one from text files. A file layout table (``dataset, table_name,
 field_name, ordinal, field_type``) names the fields; it is schema, not data,
-so it is read to the driver (with a size check) to build typed projections.
+so it is read to the Spark driver (with a size check) to build typed projections.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def scan_delimited(raw_lines: DataFrame) -> DataFrame:
 
 
 def layout_fields(layout: DataFrame) -> dict[tuple[str, str], list[str]]:
-    """Field names of each (dataset, table) in ordinal order, read to the driver."""
+    """Field names of each (dataset, table) in ordinal order, read to the Spark driver."""
     rows = layout.select("dataset", "table_name", "field_name", "ordinal").limit(MAX_LAYOUT_ROWS + 1).collect()
     if len(rows) > MAX_LAYOUT_ROWS:
         raise ValueError("file layout has more rows than any delivered file has fields")
