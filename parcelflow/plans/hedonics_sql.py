@@ -140,6 +140,28 @@ SELECT p.state_fips, p.row_id, {', '.join('p.' + c.strip() for c in PARCEL_COLS.
 FROM latest_parcel p JOIN assessor_building b ON b.state_fips = p.state_fips AND b.row_id = p.row_id
 WHERE b.property_land_use_stnd_code IN {RESIDENTIAL_SQL}"""
 
+# Attributes of every assessor record version, keyed by its row_id.
+VERSION_ATTRIBUTES_CTE = ATTRIBUTES_CTES.replace("attributes AS (", "version_attributes AS (").replace(
+    "FROM latest_parcel p", "FROM assessor_main p"
+)
+TIME_CONSISTENT_HEDONICS_SQL = f"""WITH {CLEAN_CTES},
+{VERSION_ATTRIBUTES_CTE},
+bounds AS (SELECT min(tax_year) AS lo, max(tax_year) AS hi FROM assessor_main),
+per_year AS ({latest_sql("(SELECT * FROM assessor_main WHERE import_parcel_id IS NOT NULL AND tax_year IS NOT NULL)", "import_parcel_id, tax_year")}),
+sales AS (SELECT c.*, coalesce(least(greatest({year_sql('c.recording_date')}, b.lo), b.hi), b.hi) AS _y FROM clean c, bounds b),
+picked AS (
+  SELECT s.*, coalesce(
+    (SELECT v.row_id FROM per_year v WHERE v.state_fips = s.state_fips AND v.import_parcel_id = s.import_parcel_id
+       AND v.tax_year <= s._y ORDER BY v.tax_year DESC LIMIT 1),
+    (SELECT v.row_id FROM per_year v WHERE v.state_fips = s.state_fips AND v.import_parcel_id = s.import_parcel_id
+       ORDER BY v.tax_year ASC LIMIT 1),
+    (SELECT p.row_id FROM latest_parcel p WHERE p.state_fips = s.state_fips AND p.import_parcel_id = s.import_parcel_id)
+  ) AS _row FROM sales s)
+SELECT k.state_fips, a.import_parcel_id, k.trans_id, k.property_sequence_number,
+       {', '.join('k.' + c.strip() for c in TRANSACTION_REST.split(','))},
+       a.* EXCLUDE (state_fips, import_parcel_id)
+FROM picked k JOIN version_attributes a ON a.state_fips = k.state_fips AND a.row_id = k._row"""
+
 HEDONICS_NULL_SAFE_SQL = HEDONICS_SQL.replace(
     "AND a.building_or_improvement_number = b.building_or_improvement_number",
     "AND a.building_or_improvement_number IS NOT DISTINCT FROM b.building_or_improvement_number",
@@ -148,6 +170,7 @@ HEDONICS_NULL_SAFE_SQL = HEDONICS_SQL.replace(
 )
 
 ORACLE_SQL = {
+    "time_consistent_hedonics": TIME_CONSISTENT_HEDONICS_SQL,
     "hedonics_null_safe": HEDONICS_NULL_SAFE_SQL,
     "project_parcels": PROJECT_PARCELS_SQL,
     "project_buildings": PROJECT_BUILDINGS_SQL,
