@@ -55,7 +55,49 @@ SELECT l.dataset, l.table_name, l.field_name, l.ordinal::INTEGER AS ordinal,
             WHEN s.n_dec = s.n_present THEN 'double' ELSE 'string' END AS inferred_type
 FROM file_layout l LEFT JOIN stats s ON s.dataset = l.dataset AND s.table_name = l.table_name AND s.ordinal = l.ordinal"""
 
+# Fields of the delivered building file, in layout order, with their declared types.
+BUILDING_FIELDS = (
+    ("row_id", "string"), ("building_or_improvement_number", "int"), ("batch_id", "string"),
+    ("no_of_units", "int"), ("year_built", "int"), ("effective_year_built", "int"), ("year_remodeled", "int"),
+    ("no_of_stories", "double"), ("story_type_stnd_code", "string"), ("total_rooms", "int"),
+    ("building_condition_stnd_code", "string"), ("total_bedrooms", "int"), ("full_bath", "int"),
+    ("three_quarter_bath", "int"), ("half_bath", "int"), ("quarter_bath", "int"),
+    ("heating_type_or_system_stnd_code", "string"), ("property_land_use_stnd_code", "string"),
+    ("water_stnd_code", "string"),
+)
+INT_RE = "'[+-]?[0-9]+'"
+FLOAT_RE = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _field(name: str) -> str:
+    return (
+        f"fields[(SELECT ordinal FROM file_layout WHERE dataset = 'assessor' AND table_name = 'building' "
+        f"AND field_name = '{name}')]"
+    )
+
+
+def _typed(name: str, kind: str) -> str:
+    v = _field(name)
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({v}, {INT_RE}) THEN TRY_CAST({v} AS INTEGER) END"
+    if kind == "double":
+        return f"CASE WHEN regexp_full_match({v}, {FLOAT_RE}) THEN TRY_CAST({v} AS DOUBLE) END"
+    return v
+
+
+def _bad(name: str, kind: str) -> str:
+    return "false" if kind == "string" else f"({_field(name)} IS NOT NULL AND ({_typed(name, kind)}) IS NULL)"
+
+
+SCAN_WITH_LAYOUT_SQL = f"""WITH {PARSED_CTE}
+SELECT state_fips, line_no, {', '.join(f'{_typed(n, k)} AS {n}' for n, k in BUILDING_FIELDS)}
+FROM parsed
+WHERE dataset = 'assessor' AND table_name = 'building' AND n_fields = n_expected
+  AND NOT ({' OR '.join(_bad(n, k) for n, k in BUILDING_FIELDS)})"""
+
 ORACLE_SQL = {
+    "scan_with_layout": SCAN_WITH_LAYOUT_SQL,
+    "scan_repartitioned": SCAN_WITH_LAYOUT_SQL,
     "scan_inferred": SCAN_INFERRED_SQL,
     "scan_delimited": SCAN_DELIMITED_SQL,
     "raw_line_quarantine": RAW_LINE_QUARANTINE_SQL,
