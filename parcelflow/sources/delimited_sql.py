@@ -69,15 +69,33 @@ INT_RE = "'[+-]?[0-9]+'"
 FLOAT_RE = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 
-def _field(name: str) -> str:
+# Fields of the delivered transaction file, in layout order, with their declared types.
+TRANSACTION_FIELDS = (
+    ("trans_id", "bigint"), ("batch_id", "string"), ("load_id", "bigint"), ("recording_date", "string"),
+    ("document_date", "string"), ("signature_date", "string"), ("effective_date", "string"),
+    ("sales_price_amount", "decimal"), ("recorder_book_number", "string"), ("loan_amount", "decimal"),
+    ("sales_price_amount_stnd_code", "string"), ("loan_amount_stnd_code", "string"),
+    ("data_class_stnd_code", "string"), ("document_type_stnd_code", "string"), ("document_number", "string"),
+    ("partial_interest_transfer_stnd_code", "string"), ("intra_family_transfer_flag", "string"),
+    ("transfer_tax_exempt_flag", "string"), ("property_use_stnd_code", "string"),
+    ("assessment_land_use_stnd_code", "string"), ("occupancy_status_stnd_code", "string"),
+)
+DECIMAL_RE = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+
+
+def _field(name: str, dataset: str = "assessor", table: str = "building") -> str:
     return (
-        f"fields[(SELECT ordinal FROM file_layout WHERE dataset = 'assessor' AND table_name = 'building' "
+        f"fields[(SELECT ordinal FROM file_layout WHERE dataset = '{dataset}' AND table_name = '{table}' "
         f"AND field_name = '{name}')]"
     )
 
 
-def _typed(name: str, kind: str) -> str:
-    v = _field(name)
+def _typed(name: str, kind: str, dataset: str = "assessor", table: str = "building") -> str:
+    v = _field(name, dataset, table)
+    if kind == "bigint":
+        return f"CASE WHEN regexp_full_match({v}, {INT_RE}) THEN TRY_CAST({v} AS BIGINT) END"
+    if kind == "decimal":
+        return f"CASE WHEN regexp_full_match({v}, {DECIMAL_RE}) THEN TRY_CAST({v} AS DECIMAL(19,4)) END"
     if kind == "int":
         return f"CASE WHEN regexp_full_match({v}, {INT_RE}) THEN TRY_CAST({v} AS INTEGER) END"
     if kind == "double":
@@ -85,8 +103,10 @@ def _typed(name: str, kind: str) -> str:
     return v
 
 
-def _bad(name: str, kind: str) -> str:
-    return "false" if kind == "string" else f"({_field(name)} IS NOT NULL AND ({_typed(name, kind)}) IS NULL)"
+def _bad(name: str, kind: str, dataset: str = "assessor", table: str = "building") -> str:
+    if kind == "string":
+        return "false"
+    return f"({_field(name, dataset, table)} IS NOT NULL AND ({_typed(name, kind, dataset, table)}) IS NULL)"
 
 
 SCAN_WITH_LAYOUT_SQL = f"""WITH {PARSED_CTE}
@@ -95,7 +115,15 @@ FROM parsed
 WHERE dataset = 'assessor' AND table_name = 'building' AND n_fields = n_expected
   AND NOT ({' OR '.join(_bad(n, k) for n, k in BUILDING_FIELDS)})"""
 
+T = ("transaction", "main")
+INGEST_RAW_FILES_SQL = f"""WITH {PARSED_CTE}
+SELECT state_fips, line_no, {', '.join(f'{_typed(n, k, *T)} AS {n}' for n, k in TRANSACTION_FIELDS)}
+FROM parsed
+WHERE dataset = 'transaction' AND table_name = 'main' AND n_fields = n_expected
+  AND NOT ({' OR '.join(_bad(n, k, *T) for n, k in TRANSACTION_FIELDS)})"""
+
 ORACLE_SQL = {
+    "ingest_raw_files": INGEST_RAW_FILES_SQL,
     "scan_with_layout": SCAN_WITH_LAYOUT_SQL,
     "scan_repartitioned": SCAN_WITH_LAYOUT_SQL,
     "scan_inferred": SCAN_INFERRED_SQL,
