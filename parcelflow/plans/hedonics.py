@@ -31,7 +31,6 @@ from parcelflow.functions.codes import (
     AREA_KINDS,
     BUILDING_COLUMNS,
     DATA_CLASSES,
-    FILE_ORDER,
     LINK_COLUMNS,
     PARCEL_COLUMNS,
     RESIDENTIAL_USES,
