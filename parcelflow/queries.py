@@ -162,8 +162,11 @@ def lookup_state_codes(spark: SparkSession, folder: str) -> DataFrame:
 def write_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Write the hedonics dataset partitioned by state under the shared folder and read it back."""
     path = fresh_path(spark, "hedonics_by_state")
-    result = h.hedonics(_tables(spark, folder))
-    save_by_state(result, path)
+    tables = _tables(spark, folder)
+    result = h.hedonics(tables)
+    # The processed states: at most the standard list, so collecting them is bounded.
+    processed = [r[0] for r in quality.delivered_states(tables).collect()]
+    save_by_state(result, path, processed)
     return spark.read.schema(result.schema).parquet(path).select(*result.columns)
 
 
