@@ -102,3 +102,25 @@ def test_repartitioned_scan_keeps_rows(spark, small):
     spread = queries.scan_repartitioned(spark, small)
     assert spread.rdd.getNumPartitions() == 100
     assert rows_of(spread) == rows_of(queries.scan_with_layout(spark, small))
+
+
+def test_all_states_equal_union_of_single_states(spark, odd):
+    """Ids only mean something inside a state: running states one by one changes nothing."""
+    from functools import reduce
+
+    from helpers import rows_of
+
+    whole = load_tables(spark, odd)
+    states = [r.state_fips for r in whole["transfer_main"].select("state_fips").distinct().collect()][:6]
+    parts = []
+    for state in states:
+        one = {n: df.where(df.state_fips == state) for n, df in whole.items()}
+        parts.append(h.hedonics(one))
+    union = reduce(lambda a, b: a.unionByName(b), parts)
+    full = h.hedonics(whole).where(h.hedonics(whole).state_fips.isin(states))
+    assert rows_of(union) == rows_of(full)
+
+
+def test_area_join_keeps_left_rows(spark, odd):
+    tables = load_tables(spark, odd)
+    assert h.property_attributes(tables).count() == h.parcel_buildings(tables).count()
