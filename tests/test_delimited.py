@@ -88,3 +88,27 @@ def test_text_files_round_trip_with_line_numbers(spark, small, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = sorted((p, i, s) for p, lines in by_file.items() for i, s in lines.items())
     assert got == want
+
+
+def test_dialect_from_a_delivered_file(spark, tmp_path):
+    """Bytes as a delivery writes them (made up for the test), read from disk and bound to a layout."""
+    folder = tmp_path / "44" / "assessor"
+    folder.mkdir(parents=True)
+    body = b'1|"q|#r\n#4|O\'N|\\\n1|\x00x|a\x00b\n1||NA\r\n2| x |\n\n2|a\n3|a|b|c\n'
+    (folder / "BuildingAreas.txt").write_bytes(body)
+    layout = spark.createDataFrame(
+        [("assessor", "building_areas", name, i + 1, "text") for i, name in enumerate(["row_id", "building_area_stnd_code", "county"])],
+        LAYOUT_SCHEMA,
+    )
+    raw = d.lines_from_text(spark, str(tmp_path))
+    bound = d.scan_with_layout(raw, layout, "assessor", "building_areas")
+    got = {r.line_no: (r.row_id, r.building_area_stnd_code, r.county) for r in bound.collect()}
+    assert got == {
+        1: ("1", '"q', "#r"),
+        2: ("#4", "O'N", "\\"),
+        3: ("1", "x", "ab"),
+        4: ("1", None, None),
+        5: ("2", " x ", None),
+    }
+    bad = {(r.line_no, r.n_fields) for r in d.raw_line_quarantine(raw, layout).collect()}
+    assert bad == {(7, 2), (8, 4)}
