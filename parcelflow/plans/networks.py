@@ -5,14 +5,6 @@ connects parcels that share a transaction. Writing every pair of a
 transaction's parcels would be quadratic in its size, so each transaction
 contributes a star instead: every parcel links to the transaction's smallest
 parcel, which gives the same components with one edge per link.
-
-Components come from iterative min-label propagation with pointer jumping:
-each round a node takes the least label among itself and its neighbours,
-then the label of its label. Every round is a few joins and partial
-aggregates; a component holding a third of all parcels is a hot join key,
-which adaptive execution splits. Each round's labels are checkpointed to the
-shared checkpoint folder so that lineage stays short and a lost executor
-recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -23,53 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.codes import STATE
+from parcelflow.operators.components import connected_components
 from parcelflow.plans import hedonics as h
-from parcelflow.sources.staging import shared_root
 
 Tables = Mapping[str, DataFrame]
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Edges ``(state_fips, src, dst)`` linking each node of a group to the group's least node."""
+    """Edges ``(src, dst)`` of ``(state, node)`` pairs, linking each node of a group to the group's least."""
     least = members.groupBy(STATE, group).agg(F.min(node).alias("_hub"))
     edges = members.join(least, [STATE, group], "inner").where(F.col(node) != F.col("_hub"))
-    return edges.select(STATE, F.col(node).alias("src"), F.col("_hub").alias("dst")).distinct()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(state_fips, node, label)`` with label = least node of the node's component.
-
-    Only nodes that touch an edge appear. Loops until no label changes; the
-    number of rounds grows with the logarithm of the component diameter
-    thanks to pointer jumping.
-    """
-    spark = edges.sparkSession
-    shared_root(spark)
-    both = edges.select(STATE, "src", "dst").unionByName(
-        edges.select(STATE, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    both = both.checkpoint()
-    labels = both.groupBy(STATE, F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint()
-    while True:
-        from_neighbours = both.join(
-            labels.select(STATE, F.col("node").alias("src"), "label"), [STATE, "src"], "inner"
-        ).select(STATE, F.col("dst").alias("node"), "label")
-        step = labels.unionByName(from_neighbours).groupBy(STATE, "node").agg(F.min("label").alias("label"))
-        parent = step.select(STATE, F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, [STATE, "label"], "left").select(
-            STATE, "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), [STATE, "node"], "inner")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
+    ends = [F.struct(STATE, F.col(name).alias(node)).alias(end) for name, end in ((node, "src"), ("_hub", "dst"))]
+    return edges.select(*ends).distinct()
 
 
 def multi_parcel_groups(tables: Tables) -> DataFrame:
@@ -77,11 +34,10 @@ def multi_parcel_groups(tables: Tables) -> DataFrame:
     links = h.latest_link(tables).where(F.col("import_parcel_id").isNotNull())
     members = links.select(STATE, "trans_id", "import_parcel_id").distinct()
     labels = connected_components(star_edges(members, "trans_id", "import_parcel_id"))
-    sizes = labels.groupBy(STATE, "label").agg(F.count(F.lit(1)).alias("n_parcels"))
-    out = labels.join(sizes, [STATE, "label"], "inner")
-    return out.select(
-        STATE,
-        F.col("node").alias("import_parcel_id"),
-        F.col("label").alias("group_id"),
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_parcels"))
+    return labels.join(sizes, "label", "inner").select(
+        F.col(f"node.{STATE}").alias(STATE),
+        F.col("node.import_parcel_id").alias("import_parcel_id"),
+        F.col("label.import_parcel_id").alias("group_id"),
         "n_parcels",
     )
