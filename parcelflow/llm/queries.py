@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.llm import packing, quality
+from parcelflow.llm import packing, quality, simhash
 from parcelflow.sources.tables import read_table
 
 
@@ -16,3 +16,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality counts and verdict of every document."""
     return quality.judged_documents(read_table(spark, folder, "documents")).drop("removed", "_host", "_copy")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint over 3-word shingles and component at 3 bits of every document."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), 3, 3).drop("copy")
