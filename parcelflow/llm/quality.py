@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.llm.rows import same_document, text_key, whole
 from parcelflow.sources.staging import stage_shared
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -83,7 +84,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         (F.size("_split") - F.size(F.array_distinct("_split"))).cast("long").alias("n_dup_lines"),
         F.when(repeats, words_covered(F.col("_windows"))).otherwise(0).cast("long").alias("n_repeat_words"),
         F.transform("_split", lambda x: F.struct(line_key(x).alias("line"), F.size(words_of(x)).alias("words"))).alias("_lines"),
-        F.xxhash64("text").alias("_copy"),
+        text_key(F.col("text")).alias("_copy"),
         F.when(F.size("_windows") > 0, F.xxhash64(F.array_min("_windows"), F.array_max("_windows")))
         .otherwise(F.xxhash64("text"))
         .alias("_gist"),
@@ -147,15 +148,11 @@ def passing_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LI
 
     ``n_chars`` follows the text; other columns stay.
     """
-    same = ["_id", "_host", "_copy"]
-    kept = judged_documents(docs, max_documents).where("kept").withColumnRenamed("doc_id", "_id")
-    kept = kept.select(*same, F.col("removed").alias("_removed")).dropDuplicates(same)
-    rows = docs.select(
-        *docs.columns, F.coalesce("source", F.lit("")).alias("_h"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("_c")
-    )
-    found = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_h") == F.col("_host")) & (F.col("_c") == F.col("_copy"))
-    own_lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_removed", line_key(line)))
-    joined = rows.join(kept, found).withColumn(
-        "text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(own_lines, "\n"))
-    )
-    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    key = ["doc_id", "_copy", "_host"]
+    kept = judged_documents(docs, max_documents).where("kept").select(*key, "removed").dropDuplicates(key)
+    found = same_document("doc_id", "_copy") & (F.coalesce("doc.source", F.lit("")) == F.col("_host"))
+    own_lines = F.filter(F.split("doc.text", "\n"), lambda line: ~F.array_contains("removed", line_key(line)))
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(own_lines, "\n"))
+    rows = whole(docs).join(kept, found).select("doc", text.alias("own"))
+    length = F.char_length("own").cast("long")
+    return rows.select(F.col("doc").withField("text", F.col("own")).withField("n_chars", length).alias("doc")).select("doc.*")

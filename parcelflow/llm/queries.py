@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelflow.llm import packing, quality, simhash
+from parcelflow.llm import decontamination, packing, quality, secrets, simhash
 from parcelflow.sources.tables import read_table
 
 
@@ -21,3 +22,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint over 3-word shingles and component at 3 bits of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), 3, 3).drop("copy")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place at which a document holds a benchmark item, give or take a few edits."""
+    tables = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_leaks(*tables).drop("copy")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in every document; the three plain kinds also as counts and a digest."""
+    found = secrets.found_secrets(read_table(spark, folder, "documents"))
+    of = lambda *kinds: F.filter("secrets", lambda x: x.kind.isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
+    digest = F.sha2(secrets.span_text(of(*secrets.BASE_KINDS)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, secrets.span_text(F.col("secrets")).alias("spans"))

@@ -1,4 +1,4 @@
-"""Arrow batches: made from rows, and regrouped by key."""
+"""Rows kept whole beside an operator's own columns; Arrow batches made from rows and regrouped by key."""
 
 from __future__ import annotations
 
@@ -6,6 +6,26 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def whole(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as one column ``doc``, so that no name in it can clash with a working column.
+
+    ``select("doc.*")`` gives the rows back.
+    """
+    return docs.select(F.struct("*").alias("doc"))
+
+
+def same_document(doc_id: str, copy: str) -> Column:
+    """Whether ``doc`` has the id and the hash of the text in two columns; null ids and null texts are equal."""
+    return F.col("doc.doc_id").eqNullSafe(F.col(doc_id)) & (text_key(F.col("doc.text")) == F.col(copy))
+
+
+def text_key(text: Column) -> Column:
+    """A hash of a text, where null counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def arrow_rows(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.llm.rows import whole_groups
+from parcelflow.llm.rows import same_document, text_key, whole, whole_groups
 from parcelflow.operators.components import connected_components
 from parcelflow.session import ship_by_value
 from parcelflow.sources.staging import stage_shared
@@ -41,7 +41,8 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     ends = np.cumsum([len(w) + 1 for w in words])
     starts = [0, *ends[:-1].tolist()]
     stops = (ends[min(shingle_words, len(words)) - 1 :] - 1).tolist()
-    hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in zip(starts, stops, strict=False)], "<u8")
+    digests = b"".join([xxhash.xxh64_digest(joined[a:b], 42) for a, b in zip(starts, stops, strict=False)])
+    hashes = np.frombuffer(digests, ">u8").astype("<u8")
     counts = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 255 * 64):
         some = hashes[at : at + 255 * 64]
@@ -62,15 +63,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bits, pa.int64())], ["doc_id", "copy", "bits"])
 
     ship_by_value(__name__)
-    rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("copy"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("copy"), F.col("text").cast("string"))
     return rows.mapInArrow(hashed, "doc_id long, copy long, bits long")
 
 
-def text_key() -> Column:
-    """A hash of the column ``text``, where null counts as empty."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
-
 def least_labels(n: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``n - 1`` linked in pairs, the least node that each can reach."""
     label = np.arange(n)
@@ -195,9 +191,7 @@ def distinct_documents(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    first = found.groupBy("component_id", group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("_f"))
-    first = first.select(F.col("_f.doc_id").alias("_id"), F.col("_f.copy").alias("_copy"))
-    rows = docs.withColumn("_key", text_key())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_copy"))
-    nth = F.row_number().over(Window.partitionBy("_id", "_copy").orderBy("_copy"))
-    return rows.join(first, same).withColumn("_nth", nth).where("_nth = 1").select(*docs.columns)
+    first = found.groupBy("component_id", group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("first"))
+    nth = F.row_number().over(Window.partitionBy("first.doc_id", "first.copy").orderBy("first.copy"))
+    rows = whole(docs).join(first, same_document("first.doc_id", "first.copy")).withColumn("nth", nth)
+    return rows.where("nth = 1").select("doc.*")
