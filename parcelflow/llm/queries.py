@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import decontamination, packing, quality, secrets, simhash
+from parcelflow.llm import decontamination, packing, quality, secrets, sharding, simhash
 from parcelflow.sources.tables import read_table
 
 
@@ -37,3 +37,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
     digest = F.sha2(secrets.span_text(of(*secrets.BASE_KINDS)), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, secrets.span_text(F.col("secrets")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of 16 shards of nearly equal bytes."""
+    shards = sharding.kd_shards(read_table(spark, folder, "documents"), 16)
+    return shards.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
