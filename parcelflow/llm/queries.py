@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import decontamination, packing, quality, secrets, sharding, simhash
+from parcelflow.llm import decontamination, packing, pages, quality, secrets, sharding, simhash
 from parcelflow.sources.tables import read_table
 
 
@@ -43,3 +43,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in one of 16 shards of nearly equal bytes."""
     shards = sharding.kd_shards(read_table(spark, folder, "documents"), 16)
     return shards.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = pages.main_texts(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
