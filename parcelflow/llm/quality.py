@@ -154,5 +154,5 @@ def passing_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LI
     own_lines = F.filter(F.split("doc.text", "\n"), lambda line: ~F.array_contains("removed", line_key(line)))
     text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(own_lines, "\n"))
     rows = whole(docs).join(kept, found).select("doc", text.alias("own"))
-    length = F.char_length("own").cast("long")
-    return rows.select(F.col("doc").withField("text", F.col("own")).withField("n_chars", length).alias("doc")).select("doc.*")
+    changed = {"text": F.col("own"), "n_chars": F.char_length("own").cast("long")}
+    return rows.select(*(changed.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns))
