@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from re import _parser
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -197,7 +196,9 @@ def span_text(spans: Column) -> Column:
 
 def masked_documents(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """All rows of ``docs`` with every secret in ``text`` replaced by ``[secret]``; ``n_chars`` follows the text."""
-    mask = lambda text, rule: F.when(applies(rule), F.regexp_replace(text, rule.masking, f"$1{MASK}")).otherwise(text)
-    found = with_candidate_kinds(docs, rules).withColumn("masked", reduce(mask, rules, F.col("doc.text")))
-    length = F.char_length("masked").cast("long")
-    return found.select(F.col("doc").withField("text", F.col("masked")).withField("n_chars", length).alias("doc")).select("doc.*")
+    found = with_candidate_kinds(docs, rules).withColumn("masked", F.col("doc.text"))
+    for rule in rules:  # a column of its own each time: nested in one another, the choices would double
+        masked = F.regexp_replace("masked", rule.masking, f"$1{MASK}")
+        found = found.withColumn("masked", F.when(applies(rule), masked).otherwise(F.col("masked")))
+    changed = {"text": F.col("masked"), "n_chars": F.char_length("masked").cast("long")}
+    return found.select(*(changed.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns))
