@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import decontamination, packing, pages, quality, secrets, sharding, simhash
+from parcelflow.llm import decontamination, packing, pages, passages, quality, repeats, secrets, sharding, simhash
 from parcelflow.sources.tables import read_table
 
 
@@ -49,3 +49,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = pages.main_texts(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier ones hold, by strings of 50 bytes, and a digest of the rest."""
+    cut = repeats.without_repeats(read_table(spark, folder, "documents"), 50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents nearly repeat passages of 50 words or more of other documents."""
+    return passages.repeated_passages(read_table(spark, folder, "documents")).drop("copy")
