@@ -77,12 +77,11 @@ DATE_COLUMNS = ("recording_date", "document_date", "signature_date", "effective_
 # Partition column of every table; ids are only meaningful inside one state.
 STATE = "state_fips"
 
-# The five typed source tables and the other delivered tables.
+# The five typed source tables.
 SOURCE_TABLES = (
     "assessor_main", "assessor_building", "assessor_area",
     "transfer_property", "transfer_main",
 )
-DELIVERED_TABLES = SOURCE_TABLES + ("raw_lines", "file_layout", "state_codes")
 
 # Declared types of the delivered fields, by name. Any field not listed is text.
 # Identifiers that look numeric (FIPS, ZIP, census block) stay text so that

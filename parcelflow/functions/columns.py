@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Delivered dates are text in this form; anything else is treated as missing.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -40,12 +40,6 @@ def prefix(c: str | Column, n: int) -> Column:
     return F.when(F.length(c) >= n, F.substring(c, 1, n))
 
 
-def positive_or_null(c: str | Column) -> Column:
-    """The value where it is above zero, else null (placeholders such as year 0)."""
-    c = _col(c)
-    return F.when(c > 0, c)
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as double, null on a zero denominator."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

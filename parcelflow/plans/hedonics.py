@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.codes import (
@@ -164,12 +164,13 @@ def multi_parcel_transaction_ids(tables: Tables, links: DataFrame | None = None)
 def single_parcel_links(tables: Tables) -> DataFrame:
     """Current links of transactions that involve one parcel only.
 
-    Written as an anti join, never ``NOT IN``: a null in the id list would
-    empty the result.
+    A transaction whose greatest current number is above 1 covers several
+    parcels. Links without a transaction id belong to none and stay.
     """
-    links = latest_link(tables).select(STATE, *LINK_COLUMNS)
-    multi = multi_parcel_transaction_ids(tables, links)
-    kept = links.join(multi, TRANSACTION_KEY, "left_anti")
+    greatest = F.max("property_sequence_number").over(Window.partitionBy(*TRANSACTION_KEY))
+    links = latest_link(tables).select(STATE, *LINK_COLUMNS).withColumn("_greatest", greatest)
+    several = (F.col("_greatest") > 1) & F.col(STATE).isNotNull() & F.col("trans_id").isNotNull()
+    kept = links.where(~F.coalesce(several, F.lit(False)))
     return kept.select(STATE, "trans_id", "property_sequence_number", "import_parcel_id")
 
 

@@ -146,20 +146,18 @@ VERSION_ATTRIBUTES_CTE = ATTRIBUTES_CTES.replace("attributes AS (", "version_att
 )
 TIME_CONSISTENT_HEDONICS_SQL = f"""WITH {CLEAN_CTES},
 {VERSION_ATTRIBUTES_CTE},
-bounds AS (SELECT min(tax_year) AS lo, max(tax_year) AS hi FROM assessor_main),
-per_year AS ({latest_sql("(SELECT * FROM assessor_main WHERE import_parcel_id IS NOT NULL AND tax_year IS NOT NULL)", "import_parcel_id, tax_year")}),
-sales AS (SELECT c.*, coalesce(least(greatest({year_sql('c.recording_date')}, b.lo), b.hi), b.hi) AS _y FROM clean c, bounds b),
+versions AS ({latest_sql("(SELECT * FROM assessor_main WHERE import_parcel_id IS NOT NULL AND load_id IS NOT NULL)", "import_parcel_id, load_id")}),
+sales AS (SELECT *, strptime(recording_date, '%Y-%m-%d') AS day FROM clean WHERE {valid_date_sql('recording_date')}),
 picked AS (
-  SELECT s.*, coalesce(
-    (SELECT v.row_id FROM per_year v WHERE v.state_fips = s.state_fips AND v.import_parcel_id = s.import_parcel_id
-       AND v.tax_year <= s._y ORDER BY v.tax_year DESC LIMIT 1),
-    (SELECT v.row_id FROM per_year v WHERE v.state_fips = s.state_fips AND v.import_parcel_id = s.import_parcel_id
-       ORDER BY v.tax_year ASC LIMIT 1),
-    (SELECT p.row_id FROM latest_parcel p WHERE p.state_fips = s.state_fips AND p.import_parcel_id = s.import_parcel_id)
-  ) AS _row FROM sales s)
+  SELECT s.*, (
+    SELECT v.row_id FROM versions v JOIN assessor_loads l ON l.load_id = v.load_id
+    WHERE v.state_fips = s.state_fips AND v.import_parcel_id = s.import_parcel_id AND strptime(l.delivery_date, '%Y-%m-%d') <= s.day
+    ORDER BY v.load_id DESC LIMIT 1) AS _row
+  FROM sales s)
 SELECT k.state_fips, a.import_parcel_id, k.trans_id, k.property_sequence_number,
        {', '.join('k.' + c.strip() for c in TRANSACTION_REST.split(','))},
-       a.* EXCLUDE (state_fips, import_parcel_id)
+       a.row_id, a.building_or_improvement_number, a.load_id, a.fips, a.property_full_street_address, a.property_zip,
+       a.tax_amount, a.tax_year, {', '.join('a.' + c.strip() for c in BUILDING_REST.split(','))}, a.sqfeet
 FROM picked k JOIN version_attributes a ON a.state_fips = k.state_fips AND a.row_id = k._row"""
 
 HEDONICS_NULL_SAFE_SQL = HEDONICS_SQL.replace(

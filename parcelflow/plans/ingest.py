@@ -13,14 +13,17 @@ later delivery into it by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codes import STATE, TYPED_TABLE_OF, VERSION
+from parcelflow.functions.codes import SOURCE_TABLES, STATE, TYPED_TABLE_OF, VERSION
 from parcelflow.operators.versions import latest
-from parcelflow.sources.delimited import bind_table, layout_fields, parse_lines
-from parcelflow.sources.staging import stage
-
+from parcelflow.plans import hedonics as h
+from parcelflow.plans.releases import delivered_until
+from parcelflow.sources.delimited import bind_table, delivered_folders, layout_fields, lines_from_text, parse_lines
+from parcelflow.sources.staging import stage, write_by_state
 
 QUARANTINE_COLUMNS = ("path", "line_no", STATE, "n_fields", "n_expected", "reason", "line")
 
@@ -34,21 +37,17 @@ def _wrong_count(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine_raw_lines(raw_lines: DataFrame, layout: DataFrame, out_root: str) -> DataFrame:
-    """Split delivered lines into parsed lines and a quarantine, both written under ``out_root``.
+    """Write delivered lines once under ``out_root``, parsed lines apart from rejected ones.
 
-    ``<out_root>/parsed`` holds lines with their layout's field count (fields as
-    text, partitioned by file kind); ``<out_root>/quarantine`` holds every
-    other non-empty line as delivered, with the counts found and expected.
-    Returns the stored quarantine: path, line_no, state_fips, n_fields,
-    n_expected, line.
+    ``<out_root>/lines`` is partitioned by file kind and by ``rejected``, which
+    marks the non-empty lines whose field count is not their layout's. Returns
+    these as delivered: path, line_no, state_fips, n_fields, n_expected, line.
     """
-    out_root = out_root.rstrip("/")
     parsed = parse_lines(raw_lines, layout)
-    ok = F.col("n_fields") == F.col("n_expected")
-    good = parsed.where(ok).select(STATE, "dataset", "table_name", "path", "line_no", "fields")
-    stage(good, f"{out_root}/parsed", partition_by=["dataset", "table_name"])
-    stored = stage(_wrong_count(parsed), f"{out_root}/quarantine", partition_by=None)
-    return stored.select("path", "line_no", STATE, "n_fields", "n_expected", "line")
+    accepted = F.coalesce(F.col("n_fields") == F.col("n_expected"), F.lit(False))
+    lines = parsed.withColumn("rejected", ~accepted).withColumn("line", F.when(~accepted, F.col("line")))
+    stored = stage(lines, f"{out_root.rstrip('/')}/lines", ["dataset", "table_name", "rejected"])
+    return _wrong_count(stored.where("rejected")).select("path", "line_no", STATE, "n_fields", "n_expected", "line")
 
 
 def ingest_raw_files(raw_lines: DataFrame, layout: DataFrame, out_root: str) -> dict[str, DataFrame]:
@@ -58,35 +57,50 @@ def ingest_raw_files(raw_lines: DataFrame, layout: DataFrame, out_root: str) ->
     DataFrame. Each typed table keeps every layout field, typed like the
     same-named column of the typed tables; fields the hedonics job does not
     use stay text. The raw text is parsed once into a stage partitioned by
-    file kind, so each table's bind reads only its own partition.
+    file kind, and each kind is bound once: lines with an unparsable value are
+    stored beside the typed rows, apart from them, and feed the quarantine.
     """
     out_root = out_root.rstrip("/")
-    fields = layout_fields(layout)
     parsed = parse_lines(raw_lines, layout)
     staged = stage(parsed, f"{out_root}/_parsed", partition_by=["dataset", "table_name"])
 
     result: dict[str, DataFrame] = {}
-    rejects = [_wrong_count(staged)]
-    for (dataset, table), names in sorted(fields.items()):
+    quarantine = _wrong_count(staged)
+    for (dataset, table), names in sorted(layout_fields(layout).items()):
         name = TYPED_TABLE_OF.get((dataset, table))
         if name is None:
             continue
-        bound = bind_table(staged, dataset, table, names)
-        good = bound.where(~F.col("_bad")).select(STATE, "line_no", *names)
-        result[name] = stage(good, f"{out_root}/{name}")
-        rejects.append(
-            bound.where(F.col("_bad")).select(
-                "path", "line_no", STATE, F.lit(len(names)).alias("n_fields"),
-                F.lit(len(names)).alias("n_expected"), F.lit("unparsable value").alias("reason"), "line",
-            )
+        bound = bind_table(staged, dataset, table, names).withColumnRenamed("_bad", "rejected")
+        as_delivered = [F.when(F.col("rejected"), F.col(c)).alias(c) for c in ("path", "line")]
+        stored = stage(bound.select(STATE, "line_no", *names, *as_delivered, "rejected"), f"{out_root}/{name}", ["rejected", STATE])
+        result[name] = stored.where("not rejected").select(STATE, "line_no", *names)
+        n = F.lit(len(names))
+        unparsable = stored.where("rejected").select(
+            "path", "line_no", STATE, n.alias("n_fields"), n.alias("n_expected"), F.lit("unparsable value").alias("reason"), "line"
         )
-    quarantine = rejects[0]
-    for r in rejects[1:]:
-        quarantine = quarantine.unionByName(r)
+        quarantine = quarantine.unionByName(unparsable)
     result["quarantine"] = stage(quarantine, f"{out_root}/quarantine")
     return result
 
 
+def refresh_states(
+    spark: SparkSession, delivery: str, layout: DataFrame, states: Sequence[str], work_root: str, path: str, until_load: int | None = None
+) -> list[str]:
+    """Run the hedonics job on delivered text files for chosen ``states`` and store it by state under ``path``.
+
+    ``delivery`` has a folder for each state. The stored rows of each processed
+    state are replaced, even by none; other states stay as they are. With
+    ``until_load`` later deliveries are left out. Typed tables and quarantined
+    lines go to ``work_root``. Returns the requested states that have no files.
+    """
+    delivered = sorted(set(states) & set(delivered_folders(spark, delivery)))
+    if delivered:
+        typed = ingest_raw_files(lines_from_text(spark, delivery, delivered), layout, work_root)
+        tables = {name: typed[name] for name in SOURCE_TABLES}
+        write_by_state(h.hedonics(tables if until_load is None else delivered_until(tables, until_load)), path, delivered)
+    return sorted(set(states) - set(delivered))
+
+
 def build_snapshot(assessor_main: DataFrame, upto_load: int, path: str) -> DataFrame:
     """Store the current record per parcel among rows up to delivery ``upto_load`` (or unversioned)."""
     early = assessor_main.where(F.col(VERSION).isNull() | (F.col(VERSION) <= upto_load))

@@ -24,6 +24,7 @@ from parcelflow.operators.joins import equi_join
 from parcelflow.operators.quantiles import exact_quantiles
 from parcelflow.operators.sequences import consecutive_pairs
 from parcelflow.plans import hedonics as h
+from parcelflow.sources.staging import stage_shared
 
 Tables = Mapping[str, DataFrame]
 
@@ -205,7 +206,7 @@ def effective_tax_rate_study(tables: Tables) -> DataFrame:
         (F.col("tax_amount") > 0) & F.col("year").between(F.col("tax_year") - 1, F.col("tax_year"))
     )
     rows = rows.select(STATE, "trans_id", "fips", "tax_year", "tax_amount", PRICE).distinct()
-    rows = rows.withColumn("rate", F.col("tax_amount").cast("double") / F.col(PRICE).cast("double"))
+    rows = stage_shared(rows.withColumn("rate", F.col("tax_amount").cast("double") / F.col(PRICE).cast("double")), "tax_rates", None)
     medians = exact_quantiles(rows, ["fips", "tax_year"], "rate", {"median_rate": 0.5}).select(
         "fips", "tax_year", "median_rate"
     )
@@ -324,11 +325,12 @@ def parcels_by_census_tract(tables: Tables, attributes: DataFrame | None = None)
 def price_outliers(tables: Tables, low_q: float = 0.01, high_q: float = 0.99) -> DataFrame:
     """Deed sales priced outside the [low_q, high_q] percentiles of their state and year."""
     sales = deed_sales(h.clean_transactions(tables)).select(STATE, "trans_id", "year", PRICE).distinct()
+    sales = stage_shared(sales, "deed_prices", None)
     price = F.col(PRICE).cast("double")
     bounds = exact_quantiles(sales, [STATE, "year"], PRICE, {"low": low_q, "high": high_q}).select(
         STATE, "year", "low", "high"
     )
-    joined = sales.join(bounds, [STATE, "year"], "inner")
+    joined = sales.join(F.broadcast(bounds), [STATE, "year"], "inner")  # one row per state and year
     out = joined.where((price < F.col("low")) | (price > F.col("high")))
     return out.select(STATE, "trans_id", "year", PRICE, "low", "high")
 

@@ -22,6 +22,7 @@ from parcelflow.functions.columns import parse_date
 from parcelflow.plans import hedonics as h
 from parcelflow.plans.market import repeat_sales_pairs
 from parcelflow.session import ship_by_value
+from parcelflow.sources.staging import stage_shared
 
 ship_by_value(__name__)
 
@@ -139,10 +140,11 @@ def hedonic_price_regression(tables: Tables) -> DataFrame:
 def hedonic_model_holdout_error(tables: Tables, from_year: int = HOLDOUT_FROM_YEAR) -> DataFrame:
     """Fit on sales before ``from_year``, score ln(price) on the later ones: RMSE per state.
 
-    The coefficient table has one row per fitted state, a size bounded by the
-    number of states, so it is broadcast to the scoring rows.
+    The observations are stored, as both steps read them. The coefficient table
+    has one row per fitted state, a size bounded by the number of states, so it
+    is broadcast to the scoring rows.
     """
-    obs = model_observations(tables)
+    obs = stage_shared(model_observations(tables), "model_observations", None)
     train = obs.where(F.col("year") < from_year)
     test = obs.where(F.col("year") >= from_year)
     fits = fit_by_state(train)
@@ -170,8 +172,6 @@ def _hedonic_index_group(stats: pd.DataFrame) -> pd.DataFrame:
     """
     state = stats[STATE].iloc[0]
     stats = stats.sort_values("year")
-    if int(stats["n"].sum()) < MIN_OBSERVATIONS:
-        return pd.DataFrame(columns=["state_fips", "year", "n_obs", "index"])
     k = len(FEATURES)
     n = stats["n"].to_numpy(float)
     wxx = np.zeros((k, k))

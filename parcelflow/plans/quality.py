@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.codes import AREA_KINDS, FILE_ORDER, STATE, VERSION
 from parcelflow.operators.filters import keep_codes
+from parcelflow.operators.joins import equi_join
 from parcelflow.operators.versions import latest, previous_version
 from parcelflow.plans import hedonics as h
 
@@ -37,16 +38,6 @@ RECORD_KEYS = {
 }
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Equi-join on ``keys`` where null equals null; keeps the left key columns."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    out = left.join(r, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return out
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
 def key_uniqueness(tables: Tables) -> DataFrame:
     """Per state: rows, distinct parcel ids (null counted as one), and whether they match."""
     per_key = tables["assessor_main"].groupBy(STATE, "import_parcel_id").agg(F.count(F.lit(1)).alias("n"))
@@ -64,7 +55,7 @@ def duplicate_parcel_versions(tables: Tables) -> DataFrame:
     """Every assessor row of a parcel with several rows (null parcel ids compare equal)."""
     main = tables["assessor_main"]
     dups = duplicate_keys(tables).select(STATE, "import_parcel_id")
-    return _null_safe_join(main, dups, [STATE, "import_parcel_id"], "left_semi")
+    return equi_join(main, dups, [STATE, "import_parcel_id"], "left_semi", null_safe=True)
 
 
 def table_shape(tables: Tables, names: Sequence[str]) -> DataFrame:
@@ -116,7 +107,7 @@ def version_churn_by_load(tables: Tables) -> DataFrame:
         df = tables[name]
         rows = df.groupBy(VERSION).agg(F.count(F.lit(1)).alias("n_rows"))
         current = latest(df, keys).groupBy(VERSION).agg(F.count(F.lit(1)).alias("n_current"))
-        joined = _null_safe_join(rows, current, [VERSION], "left")
+        joined = equi_join(rows, current, [VERSION], "left", null_safe=True)
         parts.append(
             joined.select(
                 F.lit(name).alias("table_name"), VERSION, "n_rows",
@@ -291,15 +282,10 @@ def hedonics_state_summary(
 
 
 def state_abbreviations(tables: Tables, state_codes: DataFrame) -> DataFrame:
-    """Distinct states of the source tables with their abbreviation from the state list.
-
-    The state list has one row per standard state and territory, a fixed
-    bound, so it is broadcast.
-    """
+    """Distinct states of the source tables with their abbreviation from the state list."""
     present = None
     for df in tables.values():
         states = df.select(STATE).distinct()
         present = states if present is None else present.unionByName(states)
     present = present.distinct()
-    codes = F.broadcast(state_codes.select(STATE, "state_abbr"))
-    return present.join(codes, STATE, "left").select(STATE, "state_abbr")
+    return present.join(state_codes, STATE, "left").select(STATE, "state_abbr")

@@ -1,165 +1,70 @@
-"""Attributes as they stood at the time of a sale, and floor area under county rules.
-
-``time_consistent_hedonics``
-    The standard hedonics pair an old sale with the parcel's current record.
-    Here each sale gets the assessor version in force when it was recorded:
-    the version of the greatest ``tax_year`` not after the recording year
-    (within one tax year, the usual version order decides). A sale recorded
-    before the parcel's first assessed year takes the earliest assessed
-    version; a parcel whose versions carry no tax year falls back to its
-    current version.
-
-    Matching "greatest year not after" is an as-of join. Rather than pairing
-    every sale with every version of its parcel, each version is expanded to
-    the calendar years it covers, between the least and greatest assessed
-    year of the data, and sales join on (state, parcel, year) clamped to that
-    range. The expansion is bounded by the span of assessed years per parcel,
-    whatever the number of sales, so a parcel with a third of all sales stays
-    one equi-join key that adaptive execution can split.
-
-``county_specific_floor_area``
-    Which reported area kinds count toward a building's floor area differs
-    between counties. Rules are a table ``(fips, building_area_stnd_code)`` of
-    the kinds counted in each county; counties without rules use the standard
-    list. ``observed_county_rules`` derives rules from the deliveries: in each
-    county, the standard kinds reported for at least a given share of the
-    county's measured buildings, so that a kind a county uses only by
-    accident does not set its floor areas.
-"""
+"""Attributes as they stood at the time of a sale, and floor area under county rules."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codes import AREA_KINDS, PARCEL_COLUMNS, STATE
-from parcelflow.functions.columns import year_of
+from parcelflow.functions.codes import AREA_KINDS, PARCEL_COLUMNS, STATE, VERSION
+from parcelflow.functions.columns import parse_date
 from parcelflow.operators.versions import latest
 from parcelflow.plans import hedonics as h
 
 Tables = Mapping[str, DataFrame]
 
-_YEAR = "_year"
-
-
-def _assessed_year_bounds(main: DataFrame) -> tuple[int, int] | None:
-    """Least and greatest ``tax_year`` of the data (one small aggregate)."""
-    row = main.agg(F.min("tax_year").alias("lo"), F.max("tax_year").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return int(row["lo"]), int(row["hi"])
-
+#: Parcel columns of the time-consistent dataset; the written one has them all.
+_PARCEL_REPORT = ("row_id", "import_parcel_id", VERSION, "fips", "property_full_street_address", "property_zip", "tax_amount", "tax_year")
+REPORTED = [c for c in h.HEDONICS_COLUMNS if c in _PARCEL_REPORT or c not in PARCEL_COLUMNS]
 
-def versions_by_year(main: DataFrame, lo: int, hi: int) -> DataFrame:
-    """``(state_fips, import_parcel_id, _year, row_id)``: the version in force in each year lo..hi.
 
-    Per parcel, the winning version of each assessed year covers that year up
-    to the year before the next assessed one; the first covers back to ``lo``
-    and the last up to ``hi``.
-    """
-    assessed = main.where(F.col("import_parcel_id").isNotNull() & F.col("tax_year").isNotNull())
-    per_year = latest(assessed, ["import_parcel_id", "tax_year"])
-    w = Window.partitionBy(STATE, "import_parcel_id").orderBy("tax_year")
-    spans = per_year.select(
-        STATE,
-        "import_parcel_id",
-        "row_id",
-        F.when(F.row_number().over(w) == 1, F.lit(lo)).otherwise(F.col("tax_year")).alias("_from"),
-        F.coalesce(F.lead("tax_year").over(w) - 1, F.lit(hi)).alias("_to"),
-    )
-    return spans.select(
-        STATE, "import_parcel_id", "row_id", F.explode(F.sequence("_from", "_to")).alias(_YEAR)
-    )
+def versions_in_force(sale_days: DataFrame, versions: DataFrame, loads: DataFrame) -> DataFrame:
+    """``(state_fips, import_parcel_id, _day, load_id)``: the version of each parcel in force on each day of a sale.
 
-
-def attributes_of_versions(tables: Tables, row_ids: DataFrame) -> DataFrame:
-    """Attribute rows (as in ``property_attributes``) of the given assessor versions.
-
-    ``row_ids`` holds ``(state_fips, row_id)``; the result has one row per
-    residential building of each listed version.
+    Of the deliveries that had arrived by that day the one of the greatest
+    ``load_id`` counts, whatever their order of arrival. A parcel's distinct
+    days meet its distinct deliveries, so the work follows days and deliveries,
+    not the number of sales.
     """
-    main = tables["assessor_main"].join(row_ids, [STATE, "row_id"], "left_semi")
-    view = dict(tables)
-    view["assessor_main"] = main
-    return h.property_attributes_of(view, main.select(STATE, *PARCEL_COLUMNS))
+    arrivals = loads.groupBy(VERSION).agg(F.min(parse_date("delivery_date")).alias("_arrived"))
+    delivered = versions.select(*h.PARCEL_KEY, VERSION).join(arrivals, VERSION)
+    known = sale_days.join(delivered, h.PARCEL_KEY).where(F.col("_arrived") <= F.col("_day"))
+    return known.groupBy(*h.PARCEL_KEY, "_day").agg(F.max(VERSION).alias(VERSION))
 
 
 def time_consistent_hedonics(tables: Tables) -> DataFrame:
-    """Each clean transaction beside the buildings of the parcel version in force when it was recorded."""
-    main = tables["assessor_main"]
-    bounds = _assessed_year_bounds(main)
-    sales = h.clean_transactions(tables)
-    current = h.latest_parcel(tables).select(STATE, "import_parcel_id", F.col("row_id").alias("_current_row"))
-    if bounds is None:
-        chosen = sales.join(current, h.PARCEL_KEY, "inner").withColumnRenamed("_current_row", "row_id")
-    else:
-        lo, hi = bounds
-        by_year = versions_by_year(main, lo, hi)
-        sale_year = F.least(F.greatest(year_of("recording_date"), F.lit(lo)), F.lit(hi))
-        keyed = sales.withColumn(_YEAR, F.coalesce(sale_year, F.lit(hi)))
-        chosen = keyed.join(by_year, [*h.PARCEL_KEY, _YEAR], "left").join(current, h.PARCEL_KEY, "left")
-        chosen = chosen.withColumn("row_id", F.coalesce("row_id", "_current_row")).where(F.col("row_id").isNotNull())
-        chosen = chosen.drop(_YEAR, "_current_row")
-    attrs = attributes_of_versions(tables, chosen.select(STATE, "row_id").distinct())
-    out = chosen.drop("import_parcel_id").join(attrs, [STATE, "row_id"], "inner")
-    return out.select(*h.HEDONICS_COLUMNS)
-
+    """Each clean transaction beside the buildings of the parcel version in force on its recording date.
 
-# ------------------------------------------------------------ county area rules
-
-MIN_KIND_SHARE = 0.05
-
-
-def _building() -> F.Column:
-    """A building as one value: a struct is never null, so a building with no number still counts."""
-    return F.struct(STATE, "row_id", "building_or_improvement_number")
-
-
-def observed_county_rules(tables: Tables, share: float = MIN_KIND_SHARE, kinds: Iterable[str] = AREA_KINDS) -> DataFrame:
-    """``(fips, building_area_stnd_code)``: the standard kinds each county reports on at least ``share`` of its buildings."""
-    areas = _areas_with_county(tables)
-    measured = areas.where(F.col("building_area_sq_ft").isNotNull())
-    buildings = measured.groupBy("fips").agg(
-        F.count_distinct(_building()).alias("_n")
-    )
-    standard = measured.where(F.col("building_area_stnd_code").isin(list(kinds)))
-    per_kind = standard.groupBy("fips", "building_area_stnd_code").agg(
-        F.count_distinct(_building()).alias("_k")
-    )
-    rules = per_kind.join(buildings, "fips", "inner").where(F.col("_k") >= F.col("_n") * share)
-    return rules.select("fips", "building_area_stnd_code")
-
-
-def _areas_with_county(tables: Tables) -> DataFrame:
-    """Area rows with the county (``fips``) of the assessor record they belong to."""
-    # Keyed like the join below, so the duplicate removal and the join share one shuffle.
-    counties = (
-        tables["assessor_main"].select(STATE, "row_id", "fips").where(F.col("fips").isNotNull())
-        .dropDuplicates([STATE, "row_id"])
-    )
-    return tables["assessor_area"].join(counties, [STATE, "row_id"], "inner")
+    ``assessor_loads`` says when each ``load_id`` was delivered. A transaction
+    without a valid date, or recorded before any version arrived, drops out. A
+    later delivery never changes the rows of earlier sales.
+    """
+    main = tables["assessor_main"].where(F.col("import_parcel_id").isNotNull() & F.col(VERSION).isNotNull())
+    versions = latest(main, ["import_parcel_id", VERSION]).select(STATE, *PARCEL_COLUMNS)
+    sales = h.clean_transactions(tables).withColumn("_day", parse_date("recording_date")).where("_day is not null")
+    in_force = versions_in_force(sales.select(*h.PARCEL_KEY, "_day").distinct(), versions, tables["assessor_loads"])
+    attributes = h.property_attributes_of(tables, versions)
+    dated = sales.join(in_force, [*h.PARCEL_KEY, "_day"])
+    return dated.join(attributes, [*h.PARCEL_KEY, VERSION]).select(*h.HEDONICS_COLUMNS)
 
 
-def county_specific_floor_area(tables: Tables, rules: DataFrame, kinds: Iterable[str] = AREA_KINDS) -> DataFrame:
-    """Per building: floor area under its county's rules beside the standard one.
+def county_specific_floor_area(tables: Tables, kinds: Iterable[str] = AREA_KINDS) -> DataFrame:
+    """Floor area of every building: the largest among the area kinds that its county counts.
 
-    ``sqfeet_county`` is the largest area among the kinds the county counts
-    (the standard list where the county has no rules); ``sqfeet_standard`` is
-    the largest among the standard kinds; ``n_kinds_counted`` is how many
-    distinct kinds of the building counted under the county rule.
+    ``county_area_rules`` lists the kinds of each county (``fips``). Buildings of
+    counties without rules, or without a county, count the standard ``kinds``.
     """
-    areas = _areas_with_county(tables)
-    ruled = rules.select("fips").distinct().withColumn("_ruled", F.lit(True))
-    flagged = areas.join(ruled, "fips", "left").join(
-        rules.withColumn("_counts", F.lit(True)), ["fips", "building_area_stnd_code"], "left"
-    )
-    standard = F.col("building_area_stnd_code").isin(list(kinds))
-    counted = F.when(F.col("_ruled").isNotNull(), F.col("_counts").isNotNull()).otherwise(standard)
-    area = F.col("building_area_sq_ft")
-    return flagged.groupBy(STATE, "fips", "row_id", "building_or_improvement_number").agg(
-        F.max(F.when(counted, area)).alias("sqfeet_county"),
-        F.max(F.when(standard, area)).alias("sqfeet_standard"),
-        F.count_distinct(F.when(counted & area.isNotNull(), F.col("building_area_stnd_code"))).alias("n_kinds_counted"),
+    record = [STATE, "row_id"]
+    counties = tables["assessor_main"].groupBy(*record).agg(F.max("fips").alias("fips"))
+    rules = tables["county_area_rules"].groupBy("fips").agg(F.collect_set("building_area_stnd_code").alias("_counted"))
+    areas = tables["assessor_area"].where("building_area_sq_ft is not null")
+    ruled = areas.join(counties, record, "left").join(rules, "fips", "left")
+    counted = F.coalesce("_counted", F.array(*map(F.lit, kinds)))
+    largest = (
+        ruled.where(F.array_contains(counted, F.col("building_area_stnd_code")))
+        .groupBy(*h.BUILDING_KEY)
+        .agg(F.max("building_area_sq_ft").alias("sqfeet"))
     )
+    buildings = tables["assessor_building"].select(*h.BUILDING_KEY).distinct().join(counties, record, "left")
+    return buildings.join(largest, h.BUILDING_KEY, "left").select(*h.BUILDING_KEY, "fips", "sqfeet")

@@ -1,33 +1,21 @@
 """The county floor-area rules stated as plain SQL over the stored tables (DuckDB dialect).
 
-The statement restates ``county_specific_floor_area`` with the rules derived
-by ``observed_county_rules`` and serves as its test oracle. The time-consistent
-hedonics statement lives with the other hedonics statements.
+The time-consistent hedonics statement lives with the other hedonics statements.
 """
 
 from __future__ import annotations
 
 from parcelflow.plans.hedonics_sql import AREA_KINDS_SQL
-from parcelflow.plans.versions_in_time import MIN_KIND_SHARE
 
 COUNTY_SPECIFIC_FLOOR_AREA_SQL = f"""
-WITH counties AS (SELECT DISTINCT state_fips, row_id, fips FROM assessor_main WHERE fips IS NOT NULL),
-areas AS (SELECT a.*, c.fips FROM assessor_area a JOIN counties c ON c.state_fips = a.state_fips AND c.row_id = a.row_id),
-measured AS (SELECT * FROM areas WHERE building_area_sq_ft IS NOT NULL),
-n AS (SELECT fips, count(DISTINCT (state_fips, row_id, building_or_improvement_number)) AS n FROM measured GROUP BY fips),
-k AS (SELECT fips, building_area_stnd_code, count(DISTINCT (state_fips, row_id, building_or_improvement_number)) AS k
-      FROM measured WHERE building_area_stnd_code IN {AREA_KINDS_SQL} GROUP BY ALL),
-rules AS (SELECT k.fips, k.building_area_stnd_code FROM k JOIN n USING (fips) WHERE k.k >= n.n * {MIN_KIND_SHARE}),
-flagged AS (
-  SELECT a.*, CASE WHEN a.fips IN (SELECT fips FROM rules)
-                   THEN EXISTS (SELECT 1 FROM rules r WHERE r.fips = a.fips AND r.building_area_stnd_code = a.building_area_stnd_code)
-                   ELSE coalesce(a.building_area_stnd_code IN {AREA_KINDS_SQL}, false) END AS counted,
-         coalesce(a.building_area_stnd_code IN {AREA_KINDS_SQL}, false) AS standard
-  FROM areas a)
-SELECT state_fips, fips, row_id, building_or_improvement_number,
-       max(CASE WHEN counted THEN building_area_sq_ft END) AS sqfeet_county,
-       max(CASE WHEN standard THEN building_area_sq_ft END) AS sqfeet_standard,
-       count(DISTINCT CASE WHEN counted AND building_area_sq_ft IS NOT NULL THEN building_area_stnd_code END) AS n_kinds_counted
-FROM flagged GROUP BY state_fips, fips, row_id, building_or_improvement_number"""
+WITH buildings AS (SELECT DISTINCT state_fips, row_id, building_or_improvement_number AS n FROM assessor_building),
+placed AS (SELECT b.*, (SELECT max(fips) FROM assessor_main m WHERE m.state_fips = b.state_fips AND m.row_id = b.row_id) AS fips FROM buildings b)
+SELECT p.state_fips, p.row_id, p.n AS building_or_improvement_number, p.fips, (
+  SELECT max(a.building_area_sq_ft) FROM assessor_area a
+  WHERE a.state_fips = p.state_fips AND a.row_id = p.row_id AND a.building_or_improvement_number = p.n
+    AND CASE WHEN EXISTS (SELECT 1 FROM county_area_rules r WHERE r.fips = p.fips)
+             THEN EXISTS (SELECT 1 FROM county_area_rules r WHERE r.fips = p.fips AND r.building_area_stnd_code = a.building_area_stnd_code)
+             ELSE a.building_area_stnd_code IN {AREA_KINDS_SQL} END) AS sqfeet
+FROM placed p"""
 
 ORACLE_SQL = {"county_specific_floor_area": COUNTY_SPECIFIC_FLOOR_AREA_SQL}

@@ -20,7 +20,7 @@ from parcelflow.functions.codes import (
 )
 from parcelflow.operators.filters import project
 from parcelflow.plans import hedonics as h
-from parcelflow.plans import ingest, market, models, networks, quality, versions_in_time
+from parcelflow.plans import ingest, market, models, networks, ownership, quality, releases, versions_in_time
 from parcelflow.sources import delimited as d
 from parcelflow.sources.staging import fresh_path, stage_shared
 from parcelflow.sources.staging import write_by_state as save_by_state
@@ -107,12 +107,14 @@ def typed_transaction_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_consistent_hedonics(spark: SparkSession, folder: str) -> DataFrame:
-    return versions_in_time.time_consistent_hedonics(_tables(spark, folder))
+    """Every clean transaction beside the parcel record of its time, written in full; the main columns are returned."""
+    pairs = versions_in_time.time_consistent_hedonics(_tables(spark, folder, (*ALL, "assessor_loads")))
+    return stage_shared(pairs, "time_consistent_hedonics").select(*versions_in_time.REPORTED)
 
 
 def county_specific_floor_area(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _tables(spark, folder, ASSESSOR)
-    return versions_in_time.county_specific_floor_area(tables, versions_in_time.observed_county_rules(tables))
+    """Floor area of every building under its county's rules."""
+    return versions_in_time.county_specific_floor_area(_tables(spark, folder, (*ASSESSOR, "county_area_rules")))
 
 
 # ------------------------------------------------------------ job building blocks
@@ -171,9 +173,9 @@ def write_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_repartitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered building lines bound to their layout, spread over 100 partitions."""
+    """The delivered building lines bound to their layout, spread evenly over as many partitions as Spark chooses."""
     raw, layout = _raw(spark, folder)
-    return d.scan_with_layout(raw, layout, "assessor", "building").repartition(100, STATE, "line_no")
+    return d.scan_with_layout(raw, layout, "assessor", "building").repartition(STATE, "line_no")
 
 
 # --------------------------------------------------------------- market studies
@@ -286,9 +288,22 @@ def multi_parcel_groups(spark: SparkSession, folder: str) -> DataFrame:
     return networks.multi_parcel_groups(_tables(spark, folder, ("transfer_property",)))
 
 
+def foreclosure_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return ownership.foreclosure_survival(_tables(spark, folder, TRANSFER))
+
+
+def home_equity_today(spark: SparkSession, folder: str) -> DataFrame:
+    return ownership.home_equity_today(_tables(spark, folder, TRANSFER))
+
+
 # ------------------------------------------------------------- quality reports
 
 
+def hedonics_release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the deliveries after number 1500 change in the hedonics dataset."""
+    return releases.hedonics_release_changes(_tables(spark, folder), 1500)
+
+
 def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.key_uniqueness(_tables(spark, folder, ("assessor_main",)))
 
@@ -377,6 +392,12 @@ def scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return d.scan_inferred(raw, layout)
 
 
+def read_with_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered transaction files, typed by their values."""
+    raw, layout = _raw(spark, folder)
+    return d.read_with_inferred_types(raw, layout, "transaction", "main")
+
+
 def scan_states(spark: SparkSession, folder: str) -> DataFrame:
     raw, layout = _raw(spark, folder)
     return d.scan_states(raw, layout, read_table(spark, folder, "state_codes"))

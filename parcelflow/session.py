@@ -29,24 +29,6 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    value = spark.sparkContext.getCheckpointDir()
-    if value:
-        return value
-    return spark.conf.get("spark.checkpoint.dir", None)
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only where none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
 def ship_by_value(module_name: str) -> None:
     """Send the functions of ``module_name`` to Python workers by value.
 

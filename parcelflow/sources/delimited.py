@@ -25,9 +25,9 @@ from parcelflow.functions.codes import DELIVERED_FILES, STATE, declared_type
 # A layout larger than this is not a file layout.
 MAX_LAYOUT_ROWS = 10_000
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def clean_line(line: Column) -> Column:
@@ -72,11 +72,6 @@ def layout_fields(layout: DataFrame) -> dict[tuple[str, str], list[str]]:
     return {k: [v[i] for i in sorted(v)] for k, v in out.items()}
 
 
-def layout_sizes(layout: DataFrame) -> DataFrame:
-    """Expected field count per (dataset, table): a handful of rows."""
-    return layout.groupBy("dataset", "table_name").agg(F.count(F.lit(1)).cast("int").alias("n_expected"))
-
-
 def parse_lines(raw_lines: DataFrame, layout: DataFrame) -> DataFrame:
     """Every non-empty line with its file, fields, field count and expected count."""
     text = clean_line(F.col("line"))
@@ -84,7 +79,10 @@ def parse_lines(raw_lines: DataFrame, layout: DataFrame) -> DataFrame:
     lines = lines.select(
         "path", "line_no", "line", *file_columns(F.col("path")), split_fields(F.col("_text")).alias("fields")
     ).withColumn("n_fields", F.size("fields"))
-    return lines.join(layout_sizes(layout), ["dataset", "table_name"], "left")
+    expected = F.lit(None).cast("int")
+    for (dataset, table), fields in layout_fields(layout).items():
+        expected = F.when((F.col("dataset") == dataset) & (F.col("table_name") == table), len(fields)).otherwise(expected)
+    return lines.withColumn("n_expected", expected)
 
 
 def typed_field(value: Column, spark_type: str) -> tuple[Column, Column]:
@@ -124,17 +122,6 @@ def scan_with_layout(raw_lines: DataFrame, layout: DataFrame, dataset: str, tabl
     return bound.where(~F.col("_bad")).select(STATE, "line_no", *fields)
 
 
-def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    """Non-empty lines whose field count differs from their file's layout (or have none)."""
-    bad = parsed.where(F.col("n_expected").isNull() | (F.col("n_fields") != F.col("n_expected")))
-    return bad.select("path", "line_no", STATE, F.col("n_fields").cast("int").alias("n_fields"), "n_expected", "line")
-
-
-def raw_line_quarantine(raw_lines: DataFrame, layout: DataFrame) -> DataFrame:
-    """Delivered lines that cannot be bound to their layout, as delivered."""
-    return quarantined_lines(parse_lines(raw_lines, layout))
-
-
 def scan_states(raw_lines: DataFrame, layout: DataFrame, states: DataFrame) -> DataFrame:
     """Per delivered file of the requested states: non-empty, parsed and rejected lines.
 
@@ -185,6 +172,16 @@ def scan_inferred(raw_lines: DataFrame, layout: DataFrame) -> DataFrame:
     return joined.select("dataset", "table_name", "field_name", F.col("ordinal").cast("int"), inferred.alias("inferred_type"))
 
 
+def read_with_inferred_types(raw_lines: DataFrame, layout: DataFrame, dataset: str, table: str) -> DataFrame:
+    """Well-formed lines of one file kind as named columns, each of the type that all its values have."""
+    fields = layout_fields(layout)[(dataset, table)]
+    kind = (F.col("dataset") == dataset) & (F.col("table_name") == table)
+    types = {row.field_name: row.inferred_type for row in scan_inferred(raw_lines, layout).where(kind).collect()}
+    lines = parse_lines(raw_lines, layout).where(kind & (F.col("n_fields") == len(fields)))
+    columns = [typed_field(F.get("fields", F.lit(i)), types[name])[0].alias(name) for i, name in enumerate(fields)]
+    return lines.select(STATE, "line_no", *columns)
+
+
 def limit_rows(raw_lines: DataFrame, n: int) -> DataFrame:
     """The first ``n`` lines of every delivered file (``n = -1`` keeps all).
 
@@ -197,8 +194,15 @@ def limit_rows(raw_lines: DataFrame, n: int) -> DataFrame:
     return raw_lines.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
 
 
-def lines_from_text(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered text files under ``root`` as ``path, line_no, line``.
+def delivered_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root``, one for each delivered state."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory()]
+
+
+def lines_from_text(spark: SparkSession, root: str, states: Sequence[str] = ()) -> DataFrame:
+    """Delivered text files under ``root`` as ``path, line_no, line``; those of all states if none are named.
 
     ``path`` is relative to ``root``. Files are read with the splittable line
     reader, so a large file spreads over many tasks. Lines end at ``\\n`` only;
@@ -210,7 +214,7 @@ def lines_from_text(spark: SparkSession, root: str) -> DataFrame:
     split's lines, and a window over the splits of a file (one row per split,
     a few per gigabyte) turns the counts into offsets.
     """
-    files = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/*/*.txt")
+    files = spark.read.option("lineSep", "\n").text([f"{root.rstrip('/')}/{state}/*/*.txt" for state in states or ("*",)])
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+\.txt)$", 1)
     lines = files.select(
         rel.alias("path"),

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelflow.functions.codes import STATE
 
@@ -42,21 +44,28 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared root for table ``name``."""
-    return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
+    """A new folder under the shared root for table ``name``, removed when the Spark application ends."""
+    path = f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
 def stage(df: DataFrame, path: str, partition_by: str | list[str] | None = STATE) -> DataFrame:
     """Write ``df`` as Parquet (partitioned by state) and read it back with its schema.
 
+    Rows are gathered by partition value first, so that there is a file for each
+    value and not for each value in each task; Spark splits large ones by size.
     Reading back with the written schema keeps a partition value such as
     ``01`` text instead of letting discovery turn it into the number 1.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
         parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.partitionBy(*parts)
-    writer.parquet(path)
+        df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     spark = df.sparkSession
     out = spark.read.schema(df.schema).parquet(path)
     return out.select(*df.columns)
@@ -67,25 +76,25 @@ def stage_shared(df: DataFrame, name: str, partition_by: str | list[str] | None
     return stage(df, fresh_path(df.sparkSession, name), partition_by)
 
 
-def write_by_state(df: DataFrame, path: str, states: list[str] | None = None) -> None:
+def write_by_state(df: DataFrame, path: str, states: Sequence[str] = ()) -> None:
     """Write one result per state under ``path``, replacing only the states processed.
 
     Dynamic partition overwrite replaces the states present in ``df`` and
     leaves the others alone. A processed state (listed in ``states``) that came
     out empty has no rows to overwrite it, so its old folder is replaced by an
-    empty one explicitly.
+    empty one. The result is staged first: it is computed once, and a failure
+    while computing it leaves the stored states as they were.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(STATE).parquet(path)
-        if states:
-            present = {r[0] for r in df.select(STATE).distinct().collect()}
-            empty = [s for s in states if s not in present]
-            if empty:
-                blank = spark.createDataFrame([], df.schema)
-                for state in empty:
-                    blank.drop(STATE).write.mode("overwrite").parquet(f"{path}/{STATE}={state}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged = stage_shared(df, "by_state")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STATE).parquet(path)
+    present = {row[0] for row in staged.select(STATE).distinct().collect()} if states else set()
+    blank = df.sparkSession.createDataFrame([], df.drop(STATE).schema)
+    for state in set(states) - present:
+        blank.write.mode("overwrite").parquet(f"{path}/{STATE}={state}")
+
+
+def read_by_state(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_by_state`` stored, with states as text (``01``, not 1)."""
+    fields = spark.read.parquet(path).schema.fields
+    schema = StructType([StructField(STATE, StringType()) if field.name == STATE else field for field in fields])
+    return spark.read.schema(schema).parquet(path)

@@ -1,42 +1,27 @@
 """Keeping the current transaction records while records stream in.
 
-Transaction records arrive in any order and any batches. Two streaming jobs:
-
-``latest_transactions_stream``
-    A streaming aggregation keeps, per (state, transaction), the best row seen
-    so far as ``max`` of a struct ordered like the batch version choice:
-    a known ``load_id`` first, then ``load_id``, then ``line_no``. The state
-    store holds one row per key; each micro-batch emits only the keys it
-    changed (update mode). The sink appends those rows to a change log, one
-    folder per batch id, overwritten when a batch is replayed after a restart,
-    so nothing is lost or repeated. Reading the current table compacts the
-    log: the row of the latest batch per key.
-
-``deed_counts_stream``
-    Per (state, transaction) a small state remembers the best version seen and
-    whether it is a deed. When a newer version arrives, the job emits +1 or -1
-    for its state if the deed status changed, so a deed re-classified as a
-    mortgage leaves the count. Each micro-batch folds its deltas into the
-    per-state counts of the previous batch and writes the result under its
-    own batch id, which makes a replayed batch idempotent.
-
-Both jobs use the session's shared checkpoint folder for their offsets, state
-and output, so a restart resumes where the last committed batch ended.
+Transaction records arrive in any order and any batches. A streaming
+aggregation keeps, per (state, transaction), the best row seen so far as
+``max`` of a struct ordered like the batch version choice: a known ``load_id``
+first, then ``load_id``, then ``line_no``. The state store holds one row per
+key; each micro-batch emits only the keys it changed (update mode). The sink
+appends those rows to a change log, one folder per batch id, overwritten when a
+batch is replayed after a restart, so nothing is lost or repeated. Reading the
+current table compacts the log: the row of the latest batch per key. Running
+counts are taken from that table.
+
+Offsets, state and output lie in the given work folder, so a restart resumes
+where the last committed batch ended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelflow.functions.codes import DEED, FILE_ORDER, STATE, VERSION
-from parcelflow.session import ship_by_value
-
-ship_by_value(__name__)
 
 KEY = [STATE, "trans_id"]
 _BEST = "_best"
@@ -61,17 +46,20 @@ def latest_transactions_stream(records: DataFrame) -> DataFrame:
     return best.select(*[F.col(c) if c in KEY else F.col(f"{_BEST}.{c}").alias(c) for c in columns])
 
 
-def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file or folder of files as a stream, new files picked up in order of arrival.
 
     A folder is watched as it is; a single file is read through its parent
-    folder, filtered to that file name.
+    folder, filtered to that file name. Spark's own limit on files per batch
+    holds unless another is given.
     """
     schema = spark.read.parquet(source).schema
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.getFileStatus(path).isDirectory():
         return reader.parquet(source)
     return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
@@ -93,10 +81,10 @@ def compact_changes(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def run_latest_transactions(
-    spark: SparkSession, source: str, workdir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, workdir: str, max_files_per_trigger: int | None = None, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Stream ``source`` (Parquet transaction records) to completion; return the current table."""
-    stream = read_stream(spark, source, max_files_per_trigger)
+    """Stream ``source`` (Parquet transaction records) to completion; return ``columns`` of the current table."""
+    stream = read_stream(spark, source, max_files_per_trigger).select(*columns)
     schema = stream.schema
     current = latest_transactions_stream(stream)
     query = (
@@ -110,90 +98,13 @@ def run_latest_transactions(
     return compact_changes(spark, f"{workdir}/changes", current.schema).select(*schema.fieldNames())
 
 
-# ------------------------------------------------------------------ deed counts
-
-DELTA_SCHEMA = "state_fips string, delta long"
-STATE_SCHEMA = "known boolean, load_id long, line_no long, is_deed boolean"
-
-
-def _better(a: tuple, b: tuple | None) -> bool:
-    """Whether version ``a`` (known, load_id, line_no) is newer than ``b``."""
-    if b is None:
-        return True
-    return a > b
-
-
-def deed_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction: emit +1/-1 for its state when its current version's deed status changes."""
-    best = None
-    for pdf in batches:
-        known = pdf[VERSION].notna()
-        ranked = pd.DataFrame(
-            {
-                "known": known,
-                "v": pdf[VERSION].fillna(0).astype("int64"),
-                "line": pdf[FILE_ORDER].astype("int64"),
-                "deed": pdf["data_class_stnd_code"].eq(DEED).fillna(False),
-            }
-        ).sort_values(["known", "v", "line"])
-        top = ranked.iloc[-1]
-        cand = (bool(top["known"]), int(top["v"]), int(top["line"]), bool(top["deed"]))
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    previous = None
-    if state.exists:
-        known, load_id, line_no, is_deed = state.get
-        previous = (bool(known), int(load_id), int(line_no), bool(is_deed))
-    if best is None or (previous is not None and not _better(best[:3], previous[:3])):
-        return
-    state.update(best)
-    before = previous[3] if previous is not None else False
-    if best[3] != before:
-        yield pd.DataFrame({STATE: [key[0]], "delta": [1 if best[3] else -1]})
-
-
-COUNTS_SCHEMA = f"state_fips string, n_deeds long, {_BATCH} long"
-
-
-def _latest_fold(spark: SparkSession, path: str, below: int | None = None) -> DataFrame:
-    """Per-state counts written by the latest batch (below ``below`` if given)."""
-    folds = spark.read.schema(COUNTS_SCHEMA).parquet(path)
-    if below is not None:
-        folds = folds.where(F.col(_BATCH) < below)
-    last = folds.agg(F.max(_BATCH).alias(_BATCH))
-    return folds.join(F.broadcast(last), _BATCH, "left_semi").select(STATE, "n_deeds")
-
-
-def _fold_counts(spark: SparkSession, path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy(STATE).agg(F.sum("delta").alias("delta"))
-        if batch_id > 0:
-            before = _latest_fold(spark, path, below=batch_id)
-        else:
-            before = spark.createDataFrame([], "state_fips string, n_deeds long")
-        merged = before.join(deltas, STATE, "full_outer").select(
-            STATE, (F.coalesce("n_deeds", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("n_deeds")
-        )
-        # A replayed batch overwrites its own folder, so it is counted once.
-        merged.write.mode("overwrite").parquet(f"{path}/{_BATCH}={batch_id}")
-
-    return write
+def run_deed_counts(spark: SparkSession, source: str, workdir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``source`` to completion; return the deed count of every state that has one.
 
-
-def run_deed_counts(spark: SparkSession, source: str, workdir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream ``source`` to completion; return the deed count of every state that has one."""
-    stream = read_stream(spark, source, max_files_per_trigger)
-    slim = stream.select(STATE, "trans_id", VERSION, FILE_ORDER, "data_class_stnd_code")
-    deltas = slim.groupBy(*KEY).applyInPandasWithState(
-        deed_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    counts = f"{workdir}/counts"
-    query = (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{workdir}/checkpoint")
-        .foreachBatch(_fold_counts(spark, counts))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return _latest_fold(spark, counts).where(F.col("n_deeds") > 0)
+    The counts come from the current records, so a deed that a later version
+    calls a mortgage leaves them.
+    """
+    columns = [*KEY, VERSION, FILE_ORDER, "data_class_stnd_code"]
+    current = run_latest_transactions(spark, source, workdir, max_files_per_trigger, columns)
+    deeds = current.where(F.col("data_class_stnd_code") == DEED)
+    return deeds.groupBy(STATE).agg(F.count(F.lit(1)).alias("n_deeds"))

@@ -6,6 +6,7 @@ quotes, ``NA`` and ragged lines stand in for damaged deliveries.
 
 from __future__ import annotations
 
+from parcelflow.plans import ingest
 from parcelflow.sources import delimited as d
 
 LAYOUT = [
@@ -33,13 +34,13 @@ def test_split_rules(spark):
     }
 
 
-def test_bind_types_and_quarantine(spark):
+def test_bind_types_and_quarantine(spark, tmp_path):
     layout = spark.createDataFrame(LAYOUT, LAYOUT_SCHEMA)
     raw = _raw(spark, ["r1|1|BAL|1200.5", "r2|2|BAT", "r3|x|BAL|10", "r4|1|BAL|10|extra", "r5||NA|"])
     bound = d.scan_with_layout(raw, layout, "assessor", "building_areas")
     got = {r.line_no: (r.row_id, r.building_or_improvement_number, r.building_area_sq_ft) for r in bound.collect()}
     assert got == {1: ("r1", 1, 1200.5), 5: ("r5", None, None)}
-    bad = {(r.line_no, r.n_fields, r.n_expected) for r in d.raw_line_quarantine(raw, layout).collect()}
+    bad = {(r.line_no, r.n_fields, r.n_expected) for r in ingest.quarantine_raw_lines(raw, layout, str(tmp_path / "out")).collect()}
     assert bad == {(2, 3, 4), (4, 5, 4)}
 
 
@@ -53,6 +54,20 @@ def test_inferred_types(spark):
         "building_area_stnd_code": "string",
         "building_area_sq_ft": "double",
     }
+    read = d.read_with_inferred_types(raw, layout, "assessor", "building_areas")
+    assert [t for _, t in read.dtypes[2:]] == ["bigint", "bigint", "string", "double"]
+    assert sorted(tuple(r)[1:] for r in read.collect()) == [(1, 7, 1, "BAL", 12.0), (2, 8, 2, "BAT", 1000.0), (3, 9, None, None, None)]
+
+
+def test_number_with_a_second_carriage_return_is_none(spark, tmp_path):
+    """One carriage return ends a line; another one before it is part of the last field."""
+    layout = spark.createDataFrame(LAYOUT, LAYOUT_SCHEMA)
+    raw = _raw(spark, ["r1|1|BAL|12\r\r", "r2|2|BAL|12\r"])
+    assert [r.row_id for r in d.scan_with_layout(raw, layout, "assessor", "building_areas").collect()] == ["r2"]
+    types = {r.field_name: r.inferred_type for r in d.scan_inferred(raw, layout).collect()}
+    assert types["building_area_sq_ft"] == "string"
+    bad = ingest.ingest_raw_files(raw, layout, str(tmp_path / "out"))["quarantine"].collect()
+    assert [(r.line_no, r.reason, r.line) for r in bad] == [(1, "unparsable value", "r1|1|BAL|12\r\r")]
 
 
 def test_limit_rows_per_file(spark):
@@ -110,5 +125,5 @@ def test_dialect_from_a_delivered_file(spark, tmp_path):
         4: ("1", None, None),
         5: ("2", " x ", None),
     }
-    bad = {(r.line_no, r.n_fields) for r in d.raw_line_quarantine(raw, layout).collect()}
+    bad = {(r.line_no, r.n_fields) for r in ingest.quarantine_raw_lines(raw, layout, str(tmp_path / "out")).collect()}
     assert bad == {(7, 2), (8, 4)}

@@ -16,7 +16,11 @@ from decimal import Decimal
 import pytest
 
 from helpers import norm
+from parcelflow.functions.codes import DELIVERED_FILES, TYPED_TABLE_OF
 from parcelflow.plans import hedonics as h
+from parcelflow.plans import ingest
+from parcelflow.sources.delimited import layout_fields
+from parcelflow.sources.staging import read_by_state
 from parcelflow.sources.tables import read_table
 
 MAIN = [  # state, row_id, parcel, load, zip
@@ -98,3 +102,27 @@ def test_golden_hedonics(tables):
 def test_golden_hedonics_null_safe(tables):
     out = h.hedonics(tables, null_safe=True)
     assert _rows(out) == EXPECTED | {NULL_SAFE_EXTRA}
+
+
+def _deliver(tables, layout, root):
+    """The golden tables as delivered text files, a folder for each state."""
+    fields = layout_fields(layout)
+    for (folder, file), kind in DELIVERED_FILES.items():
+        for row in tables[TYPED_TABLE_OF[kind]].collect():
+            values = [row[name] if name in row else None for name in fields[kind]]
+            target = root / row["state_fips"] / folder / file
+            target.parent.mkdir(parents=True, exist_ok=True)
+            with target.open("a", newline="") as out:
+                out.write("|".join("" if v is None else str(v) for v in values) + "\n")
+
+
+def test_golden_rows_from_text_files_by_state(spark, small, tables, tmp_path):
+    """All states are stored; one is delivered anew without sales and refreshed alone; one has no files."""
+    layout, stored = read_table(spark, small, "file_layout"), str(tmp_path / "stored")
+    _deliver(tables, layout, tmp_path / "first")
+    missing = ingest.refresh_states(spark, str(tmp_path / "first"), layout, ["01", "46", "72"], str(tmp_path / "work"), stored)
+    assert missing == ["72"] and _rows(read_by_state(spark, stored)) == EXPECTED
+    empty = {**tables, "transfer_main": tables["transfer_main"].where("state_fips != '46'")}
+    _deliver(empty, layout, tmp_path / "second")
+    ingest.refresh_states(spark, str(tmp_path / "second"), layout, ["46"], str(tmp_path / "again"), stored)
+    assert _rows(read_by_state(spark, stored)) == {row for row in EXPECTED if row[0] == "01"}

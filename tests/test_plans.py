@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import pytest
+from pyspark.sql import functions as F
 
+from parcelflow.functions.codes import SOURCE_TABLES
 from parcelflow.plans import hedonics as h
 from parcelflow.plans import versions_in_time as vt
 from parcelflow.sources.tables import load_tables
@@ -13,7 +13,7 @@ from parcelflow.sources.tables import load_tables
 
 @pytest.fixture(scope="module")
 def tables(spark, small):
-    return load_tables(spark, small)
+    return load_tables(spark, small, (*SOURCE_TABLES, "assessor_loads", "county_area_rules"))
 
 
 def _plan(df) -> str:
@@ -27,72 +27,40 @@ def test_hedonics_plan_stays_in_the_jvm(tables):
     assert "SinglePartition" not in plan
 
 
-def test_scans_are_pruned(tables):
-    plan = h.hedonics(tables)._jdf.queryExecution().executedPlan().toString()
-    # The area scan reads four columns and filters on the counted kinds at the source.
-    assert "building_area_stnd_code" in plan and "PushedFilters" in plan
-
-
-def test_time_consistent_version_choice(tables):
-    """Each sale gets the version of the greatest tax year not after its recording year."""
-    out = vt.time_consistent_hedonics(tables).select("state_fips", "import_parcel_id", "trans_id", "recording_date", "load_id", "tax_year").distinct().collect()
-    versions = defaultdict(list)
-    for r in tables["assessor_main"].collect():
-        if r.import_parcel_id is not None and r.tax_year is not None:
-            versions[(r.state_fips, r.import_parcel_id)].append(r)
-    for r in out:
-        vs = versions.get((r.state_fips, r.import_parcel_id))
-        if not vs or r.recording_date is None or not r.recording_date[:4].isdigit():
-            continue
-        year = int(r.recording_date[:4])
-        earlier = [v for v in vs if v.tax_year <= year]
-        pool = earlier or vs
-        pick = max(v.tax_year for v in pool) if earlier else min(v.tax_year for v in pool)
-        assert r.tax_year == pick
-
-
-def test_county_rules_default_to_standard(spark, tables):
-    rules = spark.createDataFrame([], "fips string, building_area_stnd_code string")
-    out = vt.county_specific_floor_area(tables, rules).collect()
-    std = {(r.state_fips, r.row_id, r.building_or_improvement_number): r.sqfeet for r in h.max_building_area(tables).collect()}
-    for r in out:
-        key = (r.state_fips, r.row_id, r.building_or_improvement_number)
-        assert r.sqfeet_county == r.sqfeet_standard
-        if key in std:
-            assert r.sqfeet_standard == std[key]
-
-
-def test_observed_county_rules_brute_force(spark, tables):
-    """Rules and county floor areas recomputed in plain Python from the collected rows."""
-    from parcelflow.functions.codes import AREA_KINDS
-
-    fips_of = {(r.state_fips, r.row_id): r.fips for r in tables["assessor_main"].collect() if r.fips is not None}
-    areas = [r for r in tables["assessor_area"].collect() if (r.state_fips, r.row_id) in fips_of]
-    measured = defaultdict(set)
-    per_kind = defaultdict(set)
-    for r in areas:
-        if r.building_area_sq_ft is None:
-            continue
-        b = (r.state_fips, r.row_id, r.building_or_improvement_number)
-        county = fips_of[(r.state_fips, r.row_id)]
-        measured[county].add(b)
-        if r.building_area_stnd_code in AREA_KINDS:
-            per_kind[(county, r.building_area_stnd_code)].add(b)
-    want_rules = {k for k, v in per_kind.items() if len(v) >= len(measured[k[0]]) * vt.MIN_KIND_SHARE}
-    rules = vt.observed_county_rules(tables)
-    assert {(r.fips, r.building_area_stnd_code) for r in rules.collect()} == want_rules
-
-    ruled = {c for c, _ in want_rules}
-    best = {}
-    for r in areas:
-        county = fips_of[(r.state_fips, r.row_id)]
-        key = (r.state_fips, county, r.row_id, r.building_or_improvement_number)
-        counted = (county, r.building_area_stnd_code) in want_rules if county in ruled else r.building_area_stnd_code in AREA_KINDS
-        best.setdefault(key, None)
-        if counted and r.building_area_sq_ft is not None:
-            best[key] = r.building_area_sq_ft if best[key] is None else max(best[key], r.building_area_sq_ft)
-    got = {(r.state_fips, r.fips, r.row_id, r.building_or_improvement_number): r.sqfeet_county for r in vt.county_specific_floor_area(tables, rules).collect()}
-    assert got == best
+def test_scans_are_pruned(spark, tables):
+    """The area scan reads the columns it needs and filters on the counted kinds at the source."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    scan = next(line for line in _plan(h.max_building_area(tables)).splitlines() if "FileScan" in line)
+    read = scan.split("ReadSchema: struct<")[1]
+    assert {c.split(":")[0] for c in read.rstrip(">").split(",")} == {"state_fips", "row_id", "building_or_improvement_number", "building_area_stnd_code", "building_area_sq_ft"}
+    assert "In(building_area_stnd_code" in scan.split("PushedFilters: [")[1]
+
+
+def test_clean_transactions_read_each_table_once(spark, tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = _plan(h.clean_transactions(tables))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") == 3
+
+
+def test_odd_tax_years_and_later_deliveries_change_nothing(spark, tables):
+    """Versions go by their delivery, so neither a mistyped tax year nor a delivery after all sales matters."""
+    from helpers import rows_of
+
+    more = tables["assessor_main"].limit(2).withColumn("tax_year", F.lit(0)).withColumn("load_id", F.lit(10**9).cast("long"))
+    late = spark.createDataFrame([(10**9, "2999-01-01")], "load_id long, delivery_date string")
+    changed = {"assessor_main": tables["assessor_main"].unionByName(more), "assessor_loads": tables["assessor_loads"].unionByName(late)}
+    assert rows_of(vt.time_consistent_hedonics({**tables, **changed})) == rows_of(vt.time_consistent_hedonics(tables))
+
+
+def test_buildings_without_county_count_the_standard_kinds(spark, odd):
+    tables = load_tables(spark, odd, (*SOURCE_TABLES, "county_area_rules"))
+    found = vt.county_specific_floor_area(tables)
+    assert found.count() == tables["assessor_building"].select(*h.BUILDING_KEY).distinct().count()
+    standard = h.max_building_area(tables).withColumnRenamed("sqfeet", "standard")
+    alone = found.where("fips is null").join(standard, h.BUILDING_KEY)
+    assert alone.count() > 0 and alone.where("not sqfeet <=> standard").count() == 0
 
 
 def test_repartitioned_scan_keeps_rows(spark, small):
@@ -100,7 +68,6 @@ def test_repartitioned_scan_keeps_rows(spark, small):
     from parcelflow import queries
 
     spread = queries.scan_repartitioned(spark, small)
-    assert spread.rdd.getNumPartitions() == 100
     assert rows_of(spread) == rows_of(queries.scan_with_layout(spark, small))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from parcelflow.sources.staging import stage, write_by_state
 
 SCHEMA = "state_fips string, trans_id bigint, price double"
@@ -27,3 +29,17 @@ def test_stage_keeps_leading_zeros(spark, tmp_path):
     back = stage(df, str(tmp_path / "staged"))
     assert back.schema == df.schema
     assert sorted(r.state_fips for r in back.collect()) == ["01", "10"]
+
+
+def test_a_state_has_one_file_however_many_tasks_hold_it(spark, tmp_path):
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def priced(i):
+        runs.add(1)
+        return float(i)
+
+    rows = spark.range(0, 400, 1, 16).select(F.format_string("%02d", F.col("id") % 5).alias("state_fips"), F.col("id").alias("trans_id"), priced("id").alias("price"))
+    write_by_state(rows, str(tmp_path / "out"), ["00", "01", "99"])
+    assert len(list((tmp_path / "out").glob("*/*.parquet"))) <= 6  # five states and the empty one
+    assert runs.value == 400  # the rows are computed once

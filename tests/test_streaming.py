@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -39,9 +42,19 @@ def test_deed_counts_stream_retracts(spark, small, arrivals, tmp_path):
     assert got == want
 
 
-def test_restart_neither_loses_nor_repeats(spark, small, arrivals, tmp_path):
-    """Running again over the same checkpoint adds nothing."""
-    work = str(tmp_path / "run")
-    first = {r.state_fips: r.n_deeds for r in live.run_deed_counts(spark, arrivals, work).collect()}
-    again = {r.state_fips: r.n_deeds for r in live.run_deed_counts(spark, arrivals, work).collect()}
-    assert first == again
+@pytest.mark.parametrize("job", [live.run_latest_transactions, live.run_deed_counts])
+def test_replayed_batch_and_new_files_equal_one_run(spark, arrivals, tmp_path, job):
+    """A run stops before its last batch is committed; more files arrive; the next run does both."""
+    source, work = tmp_path / "source", tmp_path / "work"
+    source.mkdir()
+    files = sorted(Path(arrivals).glob("*.parquet"))
+    for file in files[:3]:
+        shutil.copy(file, source)
+    job(spark, str(source), str(work), 1)
+    commits = work / "checkpoint" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    for file in files[3:]:
+        shutil.copy(file, source)
+    assert rows_of(job(spark, str(source), str(work), 1)) == rows_of(job(spark, arrivals, str(tmp_path / "once")))
