@@ -27,7 +27,7 @@ from parcelflow.session import ship_by_value
 #: Bytes hashed at an anchor.
 SEED = 16
 #: Bytes of text that are searched together before the shuffle, and those whose anchors share a bucket after it.
-PIECE_BYTES, BUCKET_BYTES = 1 << 23, 1 << 23
+PIECE_BYTES, BUCKET_BYTES = 1 << 22, 1 << 21
 #: Places hashed at a time.
 SLICE = 1 << 19
 
@@ -72,6 +72,16 @@ def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[held], ends[held]
 
 
+def parts(values: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The parts of ``values`` from ``starts``, each ``size`` long, put together."""
+    found, step = [values[:0]], 1 << 14
+    for k in range(0, len(starts), step):
+        long = size[k : k + step]
+        before = np.cumsum(long) - long
+        found.append(values[np.arange(long.sum()) + np.repeat(starts[k : k + step] - before, long)])
+    return np.concatenate(found)
+
+
 def sorted_suffixes(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order of strings given as 8-byte words, and how many bytes each shares with the one before it."""
     order = np.lexsort(words[::-1])
@@ -152,14 +162,14 @@ def settle(strings: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table, np
     starts, ends = runs(anchor)
     of, size = owner(starts), ends - starts + length - 1
     bounds = np.append(0, np.cumsum(size))
-    text = data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], size)]
+    text = parts(data, starts, size)
     left = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
     return spans, pa.table([doc[of], copy[of], starts + at[of] - offsets[of], left], schema=STRINGS), value[starts]
 
 
 def packed(strings: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, STRINGS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, STRINGS, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
         writer.write_table(strings)
     return sink.getvalue().to_pybytes()
 
@@ -236,14 +246,29 @@ def merged_spans(found: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` of every document: what ``repeated_spans`` finds and the other bytes.
 
-    ``kept`` is binary, since a span may end within a character. A null text is empty.
+    ``kept`` is binary, since a span may end within a character. A null text is
+    empty. Texts travel compressed to their spans.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("copy"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes"))
+
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [pa.compress(text.as_buffer(), "zstd", asbytes=True) for text in batch["bytes"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(short, pa.binary())], batch.schema.names)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for short, size, spans in zip(batch["bytes"], batch["n_bytes"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+                text = pa.decompress(short.as_buffer(), size, "zstd", asbytes=True)
+                bounds = [0, *(place for span in spans or () for place in (span["start"], span["end"])), size]
+                kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(kept, pa.binary())], [*batch.schema.names[:-1], "kept"])
+
+    ship_by_value(__name__)
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    texts = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("copy"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("bytes"))
+    texts = texts.mapInArrow(compressed, "doc_id long, copy long, n_bytes long, bytes binary")
+    joined = texts.join(repeated_spans(docs, length), ["doc_id", "copy"], "left")
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    joined = texts.join(repeated_spans(docs, length), ["doc_id", "copy"], "left").withColumn("spans", F.coalesce("spans", none))
-    size = F.octet_length("bytes").cast("long")
-    begins = F.concat(F.array(F.lit(0).cast("long")), F.col("spans.end"))
-    gaps = F.zip_with(begins, F.concat(F.col("spans.start"), F.array(size)), lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    part = lambda gap: F.hex(F.substring(F.col("bytes"), (gap.start + 1).cast("int"), (gap.end - gap.start).cast("int")))
-    kept = F.when(F.size("spans") == 0, F.col("bytes")).otherwise(F.unhex(F.array_join(F.transform(gaps, part), "")))
-    return joined.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"))
+    joined = joined.select("doc_id", "n_bytes", F.coalesce("spans", none).alias("spans"), "bytes")
+    return joined.mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:bigint,end:bigint>>, kept binary")
