@@ -32,7 +32,8 @@ class Rule:
     """A secret is ``head`` and then ``least`` or more characters ``chars``; ``lead`` may have to stand before it.
 
     With a lead, a match takes all the characters it can and is then dropped if
-    they are too few.
+    they are too few. A rule without one can have a ``tail``, what belongs to the
+    secret after these characters.
     """
 
     kind: str
@@ -40,6 +41,7 @@ class Rule:
     head: str
     chars: str
     least: int
+    tail: str = ""
 
     @property
     def finding(self) -> str:
@@ -47,9 +49,19 @@ class Rule:
 
     @property
     def masking(self) -> str:
-        return f"({self.lead})({self.head}{self.chars}{{{self.least},}})"
+        return f"({self.lead})({self.head}{self.chars}{{{self.least},}}{self.tail})"
 
 
+#: What may stand between two lines of a key: white space, also as escapes, and the marks of quoted lines and strings.
+GAP = r"""(?:[\s>"'+]|\\[nrt])*+"""
+#: A key after its BEGIN line: all up to the END line or, if that is missing, header fields and lines of base64.
+#: Only the last two lines may be short: the rest of the key and a checksum.
+KEY_BODY = (
+    r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{GAP}[A-Za-z-]++: [^\n\\]*+)*+(?:{GAP}[A-Za-z0-9+/=]{{16,}}+)++"
+    r"""(?:(?:\r?\n|(?:\\r)?\\n)[ \t>"']*+[A-Za-z0-9+/=]{1,15}+(?=[ \t"',;]*+(?:[\r\n\\]|$))){0,2}+)?"""
+)
+
 RULES = [
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "", "[A-Za-z0-9+/_.=-]", 6),
     Rule("access", "", "AKIA", "[A-Z0-9]", 16),
@@ -59,7 +71,7 @@ RULES = [
     Rule("cloud", "", "AIza", "[A-Za-z0-9_-]", 35),
     Rule("payment", "", "[rs]k_live_", "[A-Za-z0-9]", 16),
     Rule("web", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]", 16),
-    Rule("private", "", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5),
+    Rule("private", "", "-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?", "-", 5, KEY_BODY),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -195,9 +207,12 @@ def span_text(spans: Column) -> Column:
 
 
 def masked_documents(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
-    """All rows of ``docs`` with every secret in ``text`` replaced by ``[secret]``; ``n_chars`` follows the text."""
+    """All rows of ``docs`` with every secret in ``text`` replaced by ``[secret]``; ``n_chars`` follows the text.
+
+    Rules with a tail go first: masking what another rule finds in a key would hide the rest of the key from them.
+    """
     found = with_candidate_kinds(docs, rules).withColumn("masked", F.col("doc.text"))
-    for rule in rules:  # a column of its own each time: nested in one another, the choices would double
+    for rule in sorted(rules, key=lambda rule: not rule.tail):  # a column of its own each time: nested in one another, the choices would double
         masked = F.regexp_replace("masked", rule.masking, f"$1{MASK}")
         found = found.withColumn("masked", F.when(applies(rule), masked).otherwise(F.col("masked")))
     changed = {"text": F.col("masked"), "n_chars": F.char_length("masked").cast("long")}
