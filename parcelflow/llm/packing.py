@@ -9,12 +9,14 @@ then finds its slot by its rank among the pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +46,17 @@ HELD_BYTES = 1 << 24
 
 
 class Vocabulary:
-    """A byte-level vocabulary read from a rank file; each Python worker builds its encoders once."""
+    """A byte-level vocabulary read from a rank file; each Python worker builds its encoders once.
 
-    def __init__(self, rank_lines: bytes):
+    ``settings`` is the tokenizer's own file. It names the added tokens, such as
+    an end-of-text mark, which have an id of their own wherever a text spells
+    them out; the few texts that do are left to that tokenizer.
+    """
+
+    def __init__(self, rank_lines: bytes, settings: str):
         self.rank_lines = rank_lines
+        self.settings = settings
+        self.added = [token["content"] for token in json.loads(settings)["added_tokens"]]
 
     @cached_property
     def encoders(self):
@@ -59,7 +68,15 @@ class Vocabulary:
             for name, split in (("full", SPLIT), ("single", SPLIT_SINGLE_SPACED))
         ]
 
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.settings)
+
     def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.added):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.encoders[WHITE_RUN.search(text) is None].encode_ordinary(text)
 
 
@@ -76,11 +93,14 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, sep
 
     ``ids`` holds unsigned little-endian 32-bit numbers. A null text counts as
     empty and gives the separator alone; a null ``doc_id`` stays null. Other
-    columns of ``docs`` are not read. The rank file is read once, on the driver.
+    columns of ``docs`` are not read. The rank file and the tokenizer's ``.json``
+    file of the same name beside it are read once, on the driver.
     """
     ship_by_value(__name__)
-    with open(ranks_file, "rb") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(f.read()))
+    ranks = Path(ranks_file)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(
+        Vocabulary(ranks.read_bytes(), ranks.with_suffix(".json").read_text("utf-8"))
+    )
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

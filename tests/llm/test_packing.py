@@ -16,7 +16,8 @@ COLUMNS = "doc_id long, text string, piece string"
 
 
 def test_round_trip_of_odd_texts(spark):
-    texts = [None, "", " ", "a", "two  spaces \n\n\n and lines", "don't we'll 12 3.5 ünï 😀  x", "long word " * 3000, "a", "\t x"]
+    texts = [None, "", " ", "a", "two  spaces \n\n\n and lines", "don't we'll 12 3.5 ünï 😀  x", "long word " * 3000, "a", "\t x",
+             "one <|endoftext|>  two<|endoftext|><|endoftext|>\n", "<|endoftext|>"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] + [(None, "a", None)], COLUMNS)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     tokenizer = Tokenizer.from_file(file + ".json")
@@ -30,6 +31,7 @@ def test_round_trip_of_odd_texts(spark):
     assert sum(r.doc_id is None for r in rows) == 1
     sums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.packed_documents(docs).collect()}
     assert sums[3, 0] == zlib.crc32(ids[3].tobytes())
+    assert ids[-1].tolist() == [50256, 0] and sums[len(texts) - 1, 0] == zlib.crc32(ids[-1].tobytes())
     check_sequences(rows, 64)
 
 
