@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import decontamination, packing, pages, passages, quality, repeats, secrets, sharding, simhash
+from parcelflow.llm import decontamination, exact, packing, pages, passages, quality, repeats, secrets, sharding, simhash
 from parcelflow.sources.tables import read_table
 
 
@@ -67,3 +67,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents nearly repeat passages of 50 words or more of other documents."""
     return passages.repeated_passages(read_table(spark, folder, "documents")).drop("copy")
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those that are equal but for white space."""
+    return exact.equal_texts(read_table(spark, folder, "documents")).drop("copy")
