@@ -90,15 +90,18 @@ def refresh_states(
 
     ``delivery`` has a folder for each state. The stored rows of each processed
     state are replaced, even by none; other states stay as they are. With
-    ``until_load`` later deliveries are left out. Typed tables and quarantined
-    lines go to ``work_root``. Returns the requested states that have no files.
+    ``until_load`` later deliveries are left out. Typed tables, quarantined
+    lines and the requested states without files (table ``missing_states``) go
+    to ``work_root``. Returns these states.
     """
     delivered = sorted(set(states) & set(delivered_folders(spark, delivery)))
     if delivered:
         typed = ingest_raw_files(lines_from_text(spark, delivery, delivered), layout, work_root)
         tables = {name: typed[name] for name in SOURCE_TABLES}
         write_by_state(h.hedonics(tables if until_load is None else delivered_until(tables, until_load)), path, delivered)
-    return sorted(set(states) - set(delivered))
+    missing = sorted(set(states) - set(delivered))
+    stage(spark.createDataFrame([(state,) for state in missing], f"{STATE} string"), f"{work_root.rstrip('/')}/missing_states", None)
+    return missing
 
 
 def build_snapshot(assessor_main: DataFrame, upto_load: int, path: str) -> DataFrame:

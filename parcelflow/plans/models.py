@@ -41,7 +41,7 @@ HOLDOUT_FROM_YEAR = 2014
 def model_observations(tables: Tables) -> DataFrame:
     """One row per single-building deed sale with the model's variables.
 
-    Columns: state_fips, trans_id, year, y = ln(price), and the features
+    Columns: state_fips, trans_id, recording_date, year, y = ln(price), and the features
     ln(total floor area), bedrooms, full baths and age at sale.
     """
     rows = h.hedonics_by_transaction(tables, extra=("total_bedrooms", "full_bath"))
@@ -59,6 +59,7 @@ def model_observations(tables: Tables) -> DataFrame:
     return rows.select(
         STATE,
         "trans_id",
+        "recording_date",
         year.alias("year"),
         F.ln(F.col(PRICE).cast("double")).alias("y"),
         F.ln("total_sqfeet").alias("log_sqfeet"),

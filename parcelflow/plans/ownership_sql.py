@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from parcelflow.plans.hedonics_sql import CLEAN_CTES, HEDONICS_BY_TRANSACTION_SQL, valid_date_sql
+from parcelflow.plans.market_sql import REPEAT_SALES_PAIRS_SQL
 
-FORECLOSURE_SURVIVAL_SQL = f"""WITH {CLEAN_CTES},
+_FOLLOWED_CTES = f"""{CLEAN_CTES},
 dated AS (
   SELECT DISTINCT state_fips, import_parcel_id, trans_id, strptime(recording_date, '%Y-%m-%d') AS day, data_class_stnd_code AS class, sales_price_amount AS price
   FROM clean WHERE import_parcel_id IS NOT NULL AND recording_date <> '1899-12-30' AND {valid_date_sql('recording_date')}),
@@ -12,7 +13,9 @@ until AS (SELECT state_fips, max(day) AS until FROM dated GROUP BY state_fips),
 followed AS (
   SELECT *, lead(class) OVER w AS ending, lead(day) OVER w AS end_day
   FROM dated WHERE (class = 'D' AND price > 0) OR class = 'F'
-  WINDOW w AS (PARTITION BY state_fips, import_parcel_id ORDER BY day, trans_id)),
+  WINDOW w AS (PARTITION BY state_fips, import_parcel_id ORDER BY day, trans_id))"""
+
+FORECLOSURE_SURVIVAL_SQL = f"""WITH {_FOLLOWED_CTES},
 spells AS (
   SELECT f.state_fips, ending, floor(date_diff('day', day, coalesce(end_day, until)) / 365)::INTEGER AS length
   FROM followed f JOIN until USING (state_fips) WHERE class = 'D'),
@@ -41,7 +44,28 @@ matched AS (
 SELECT state_fips, trans_id, property_sequence_number, change, CASE WHEN change = 'changed' THEN columns ELSE [] END AS changed_columns
 FROM matched WHERE change <> 'changed' OR len(columns) > 0"""
 
+LOAN_REFINANCING_RATE_SQL = f"""WITH {_FOLLOWED_CTES},
+held AS (SELECT f.*, coalesce(end_day, until) AS last_day FROM followed f JOIN until USING (state_fips) WHERE class = 'D'),
+owners AS (
+  SELECT state_fips, unnest(range(year(day), year(last_day) + 1))::INTEGER AS year FROM held),
+loans AS (
+  SELECT h.state_fips, year(l.day)::INTEGER AS year, count(*) AS n FROM held h JOIN dated l
+    ON l.state_fips = h.state_fips AND l.import_parcel_id = h.import_parcel_id AND l.class IN ('H', 'M')
+    AND l.day > h.day AND (h.end_day IS NULL OR l.day < h.end_day)
+  GROUP BY ALL)
+SELECT state_fips, year, count(*) AS n_owners, coalesce(any_value(n), 0) AS n_new_mortgages, coalesce(any_value(n), 0) / count(*) AS rate
+FROM owners LEFT JOIN loans USING (state_fips, year) GROUP BY state_fips, year"""
+
+FLIPPED_HOMES_SQL = f"""SELECT state_fips, year(strptime(second_date, '%Y-%m-%d'))::INTEGER AS year, count(*) AS n_flips,
+  avg((second_price - first_price)::DOUBLE) AS mean_gain, median((second_price - first_price)::DOUBLE) AS median_gain
+FROM ({REPEAT_SALES_PAIRS_SQL})
+WHERE first_date <> '1899-12-30' AND second_date <> '1899-12-30'
+  AND date_diff('day', strptime(first_date, '%Y-%m-%d'), strptime(second_date, '%Y-%m-%d')) BETWEEN 0 AND 365
+GROUP BY ALL"""
+
 ORACLE_SQL = {
+    "flipped_homes": FLIPPED_HOMES_SQL,
+    "loan_refinancing_rate": LOAN_REFINANCING_RATE_SQL,
     "foreclosure_survival": FORECLOSURE_SURVIVAL_SQL,
     "hedonics_release_changes": HEDONICS_RELEASE_CHANGES_SQL,
 }

@@ -20,9 +20,9 @@ from parcelflow.functions.codes import (
 )
 from parcelflow.operators.filters import project
 from parcelflow.plans import hedonics as h
-from parcelflow.plans import ingest, market, models, networks, ownership, quality, releases, versions_in_time
+from parcelflow.plans import comparables, ingest, market, models, networks, ownership, quality, releases, valuation, versions_in_time
 from parcelflow.sources import delimited as d
-from parcelflow.sources.staging import fresh_path, stage_shared
+from parcelflow.sources.staging import fresh_path, result_path, stage, stage_shared
 from parcelflow.sources.staging import write_by_state as save_by_state
 from parcelflow.sources.tables import load_tables, read_table
 from parcelflow.streaming import current as live
@@ -36,10 +36,6 @@ def _tables(spark: SparkSession, folder: str, names=ALL):
     return load_tables(spark, folder, names)
 
 
-def _staged_attributes(tables) -> DataFrame:
-    return stage_shared(h.property_attributes(tables), "property_attributes")
-
-
 # ------------------------------------------------------------------ hedonics job
 
 
@@ -53,9 +49,13 @@ def hedonics_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     return h.hedonics(_tables(spark, folder), null_safe=True)
 
 
-def property_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """Residential buildings of current parcel records with floor area, staged by state."""
-    return _staged_attributes(_tables(spark, folder, ASSESSOR))
+def property_attributes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Residential buildings of current parcel records with floor area, stored by state for reuse.
+
+    They are written to ``path`` or else to a new results folder; ``read_by_state`` reads them in a later application.
+    """
+    attributes = h.property_attributes(_tables(spark, folder, ASSESSOR))
+    return stage(attributes, path or result_path(spark, "property_attributes"))
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,6 +292,26 @@ def foreclosure_survival(spark: SparkSession, folder: str) -> DataFrame:
     return ownership.foreclosure_survival(_tables(spark, folder, TRANSFER))
 
 
+def loan_refinancing_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return ownership.loan_refinancing_rate(_tables(spark, folder, TRANSFER))
+
+
+def flipped_homes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Quick resales and their gains per state and year; the homes themselves are written to ``path`` or a results folder."""
+    flips = ownership.home_flips(_tables(spark, folder, TRANSFER))
+    return ownership.flipped_homes(stage(flips, path or result_path(spark, "flipped_homes"), None))
+
+
+def comparable_sales_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every home sale beside an estimate from the nearest sales of the year before."""
+    return comparables.comparable_sales_valuation(_tables(spark, folder))
+
+
+def home_value_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The present market value of every home with one building, from a price model that bad prices hardly move."""
+    return valuation.home_value_estimates(_tables(spark, folder))
+
+
 def home_equity_today(spark: SparkSession, folder: str) -> DataFrame:
     return ownership.home_equity_today(_tables(spark, folder, TRANSFER))
 

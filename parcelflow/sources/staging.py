@@ -43,6 +43,11 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+def result_path(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared root for a result that later applications may read; it is never removed."""
+    return f"{shared_root(spark)}/results/{name}/{uuid.uuid4().hex}"
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new folder under the shared root for table ``name``, removed when the Spark application ends."""
     path = f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
