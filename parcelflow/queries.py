@@ -24,8 +24,9 @@ from parcelflow.plans import comparables, ingest, market, models, networks, owne
 from parcelflow.sources import delimited as d
 from parcelflow.sources.staging import fresh_path, result_path, stage, stage_shared
 from parcelflow.sources.staging import write_by_state as save_by_state
-from parcelflow.sources.tables import load_tables, read_table
+from parcelflow.sources.tables import load_tables, read_table, table_path
 from parcelflow.streaming import current as live
+from parcelflow.streaming import hedonics as live_hedonics
 
 ASSESSOR = ("assessor_main", "assessor_building", "assessor_area")
 TRANSFER = ("transfer_property", "transfer_main")
@@ -464,3 +465,9 @@ def latest_transaction_streaming(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_sales_counts_by_state(spark: SparkSession, folder: str) -> DataFrame:
     source = f"{folder.rstrip('/')}/transfer_main.parquet"
     return live.run_deed_counts(spark, source, fresh_path(spark, "deed_counts_stream"))
+
+
+def streaming_hedonics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction with the size of its home, kept current while all five tables stream in."""
+    sources = {name: table_path(folder, name) for name in SOURCE_TABLES}
+    return live_hedonics.run_hedonics(spark, sources, fresh_path(spark, "streaming_hedonics"))
