@@ -97,9 +97,10 @@ class Items:
                 low = max(0, begin - edits, after)
                 distance, end = nearest(item, text[low : begin + len(item) + 2 * edits])
                 if distance <= edits:
-                    after = low + end
-                    back, size = nearest(item[::-1], text[low:after][::-1])
-                    yield item_id, after - size, after, back
+                    stop = low + end
+                    back, size = nearest(item[::-1], text[low:stop][::-1])
+                    yield item_id, stop - size, stop, back
+                    after = stop - 1  # the space that ends one copy may begin the next
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
-"""The main text of web pages: markup first, then the difference to the page at the nearest URL.
+"""The main text of web pages: markup first, then the difference to the pages at the nearest URLs.
 
 Pages of a host share what surrounds their articles. Pages are sorted by host
-and URL path, each is compared with its nearest neighbour, and lines that the
-longest common subsequence aligns are deleted. Running text that the markup
-itself declares to be the article is never deleted: articles are copied, too.
+and URL path, each is compared with its neighbours, and lines that the longest
+common subsequence aligns are deleted, unless the article itself is a copy.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from parcelflow.session import ship_by_value
 #: A tag, a comment or another declaration; script and style are taken with all they hold.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[\s/]++|=?+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?+)*+)>""",
     re.I | re.S,
 )
 INLINE = frozenset(
@@ -38,16 +37,30 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(["article", "main"])
 AROUND = frozenset("head nav header footer aside form menu dialog button select".split())
-#: Words of a class, id or role that mark what is no part of an article.
-AROUND_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|cookies?"""
-    r"""|consent|notice|popup|modal|comments?|disqus|share|social|newsletter|subscribe|related|complementary|contentinfo)\b""",
-    re.I,
+ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+""")
+#: Words in the names of classes, ids and roles that mark what is no part of an article ...
+AROUND_WORDS = frozenset(
+    """ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb
+    breadcrumbs sidebar footer cookie cookies consent notice popup modal comment comments disqus share sharing social newsletter
+    subscribe related complementary contentinfo""".split()
 )
-#: Pages that share so much of their text are copies, and nothing is deleted.
+#: ... and words that may stand beside them in such a name.
+BESIDE_WORDS = frozenset("area bar block bottom box buttons container inner item left links list main page panel right section site slot top widget wrapper".split())
+#: Pages that share so much of their text with a neighbour may be copies.
 COPY_SHARE = 0.8
 
 
+def set_apart(attributes: str) -> bool:
+    """Whether a class, id or role names a menu, an advert or the like; ``share-price`` or ``no-comments`` do not."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            for one in value.strip("\"'").lower().split():
+                words = re.split("[-_]+", one)
+                if not AROUND_WORDS.isdisjoint(words) and AROUND_WORDS.union(BESIDE_WORDS).issuperset(words):
+                    return True
+    return False
+
+
 def page_blocks(html: str) -> tuple[list[str], bool]:
     """The text blocks of a page outside menus, adverts and the like; whether an article element holds them.
 
@@ -83,11 +96,12 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
         if tag in INLINE:
             if tag == "br":
                 words.append(" ")
-            if closing or tag in VOID or not AROUND_NAMES.search(m[4]):
+            if closing or tag in VOID or not set_apart(m[4]):
                 continue
         else:
             end_block()
-        around = tag in AROUND and not (article and tag == "header") or AROUND_NAMES.search(m[4]) and tag not in ("html", "body")
+        whole = tag in ("html", "body") or tag in ARTICLE and not article
+        around = tag in AROUND and not (article and tag == "header") or not whole and set_apart(m[4])
         if not closing and around and tag not in VOID:
             skipped, depth = tag, 1
         elif tag in ARTICLE:
@@ -128,15 +142,23 @@ class Page(NamedTuple):
 
 
 def own_blocks(page: Page, neighbours: Sequence[Page | None]) -> list[str]:
-    """The blocks of ``page`` without the lines it shares with the neighbour at the nearest URL of its host."""
+    """The blocks of ``page`` without the lines it shares with its neighbours on the host.
+
+    Lines shared with the page at the nearest URL go. If these are most of the
+    page, or an article element holds them, they may be a copied article: then
+    only lines that the pages on both sides have go, as a menu or a notice is on
+    every page; and none go from an article if that would take half of it or more.
+    """
     near = [x for x in neighbours if x and x.host == page.host]
-    if page.declared or not near:
-        return page.blocks
-    nearest = max(near, key=lambda x: len(commonprefix([x.path, page.path])))
-    shared = shared_lines(page.blocks, nearest.blocks)
-    chars = sum(map(len, page.blocks))
-    if sum(len(page.blocks[i]) for i in shared) >= COPY_SHARE * chars:
+    if not near:
         return page.blocks
+    near.sort(key=lambda x: len(commonprefix([x.path, page.path])), reverse=True)
+    shared = shared_lines(page.blocks, near[0].blocks)
+    size = lambda lines: sum(len(page.blocks[i]) for i in lines) / max(1, sum(map(len, page.blocks)))
+    if page.declared or size(shared) >= COPY_SHARE:
+        shared = shared & shared_lines(page.blocks, near[1].blocks) if len(near) > 1 else set()
+        if size(shared) >= (0.5 if page.declared else 1):
+            return page.blocks
     return [b for i, b in enumerate(page.blocks) if i not in shared]
 
 
@@ -148,8 +170,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` of every page: the blocks of its article, joined by blank lines.
 
     White space in a block is one space and character references are decoded. A
-    page without an article, or with null html, has an empty text. A page that
-    shares most of its text with its neighbour is a copy and is left whole.
+    page without an article, or with null html, has an empty text. Repeated rows
+    and copied pages keep their text.
     Pages are range-partitioned by URL, so a host with a third of all pages is
     many tasks; a task holds three pages at a time.
     """

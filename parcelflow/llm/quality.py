@@ -6,7 +6,7 @@ row. Only lines, hashed to 64 bits, are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.llm.rows import same_document, text_key, whole
@@ -59,12 +59,19 @@ def words_covered(windows: Column) -> Column:
     return F.aggregate(steps, F.lit(0), lambda total, x: total + x)
 
 
+def line_ends(line: Column) -> Column:
+    """The hash and number of words of a line, and hashes of its first and its last words."""
+    n = F.size(line.words)
+    head, tail = F.slice(line.words, 1, WINDOW), F.slice(line.words, F.greatest(F.lit(1), n - (WINDOW - 1)), F.lit(WINDOW))
+    return F.struct(line.line.alias("line"), n.alias("words"), F.xxhash64(head).alias("head"), F.xxhash64(tail).alias("tail"))
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """Per document: word and symbol counts, repeated lines and repeated 8-word windows.
 
     Adds what the host-wide rule needs, so that texts are read once: ``_lines``
-    (hash and words of each line), ``_copy`` (alike for exact copies), ``_gist``
-    (from the least and the greatest hash of an 8-word window, mostly alike for near copies).
+    (hash, number of words and hashes of the first and last words of each
+    line) and ``_copy``, alike for exact copies.
     """
     texts = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
     split = texts.select("*", words_of(F.col("text")).alias("_words"), lines_of(F.col("text")).alias("_split"))
@@ -83,11 +90,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("_split") - F.size(F.array_distinct("_split"))).cast("long").alias("n_dup_lines"),
         F.when(repeats, words_covered(F.col("_windows"))).otherwise(0).cast("long").alias("n_repeat_words"),
-        F.transform("_split", lambda x: F.struct(line_key(x).alias("line"), F.size(words_of(x)).alias("words"))).alias("_lines"),
+        F.transform(F.transform("_split", lambda x: F.struct(line_key(x).alias("line"), words_of(x).alias("words"))), line_ends).alias("_lines"),
         text_key(F.col("text")).alias("_copy"),
-        F.when(F.size("_windows") > 0, F.xxhash64(F.array_min("_windows"), F.array_max("_windows")))
-        .otherwise(F.xxhash64("text"))
-        .alias("_gist"),
     )
 
 
@@ -95,13 +99,23 @@ def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_L
     """``(_host, line)`` of the lines that more than ``max_documents`` different documents of a host hold.
 
     ``lines`` has a row per document and line. Exact copies count once, and near
-    copies of one document are no evidence either: a line also needs at least
-    half as many different gists around it as different texts.
+    copies of one document are no evidence either. A document is told by a line
+    of its own: one that neither begins nor ends like a common line of the host.
+    An edited copy has none, for an edit leaves one end of its line as it was. A
+    line is boilerplate if it stands in enough documents with different lines of
+    their own, and in at least half as many as there are different texts with it.
     """
-    texts = lines.groupBy("_host", "line", "_gist", "_copy").agg(F.lit(1).alias("_one"))
-    gists = texts.groupBy("_host", "line", "_gist").agg(F.count(F.lit(1)).alias("_texts"))
-    spread = gists.groupBy("_host", "line").agg(F.sum("_texts").alias("_texts"), F.count(F.lit(1)).alias("_gists"))
-    shared = (F.col("_gists") > max_documents) & (2 * F.col("_gists") >= F.col("_texts"))
+    ends = lines.select("_host", "_copy", F.explode(F.array("head", "tail")).alias("end")).distinct()
+    common = ends.groupBy("_host", "end").count().where(F.col("count") > max_documents).select("_host", "end")
+    for end in ("head", "tail"):
+        known = common.select("_host", F.col("end").alias(end), F.lit(True).alias(f"_{end}"))
+        lines = lines.join(known, ["_host", end], "left")
+    own = F.when(F.col("_head").isNull() & F.col("_tail").isNull(), F.col("head"))
+    told = lines.withColumn("_own", F.min(own).over(Window.partitionBy("_row")))
+    texts = told.groupBy("_host", "line", "_own", "_copy").agg(F.lit(1).alias("_one"))
+    owners = texts.groupBy("_host", "line", "_own").agg(F.count(F.lit(1)).alias("_texts"))
+    spread = owners.groupBy("_host", "line").agg(F.sum("_texts").alias("_texts"), F.count("_own").alias("_owners"))
+    shared = (F.col("_owners") > max_documents) & (2 * F.col("_owners") >= F.col("_texts"))
     return spread.where(shared).select("_host", "line")
 
 
@@ -116,7 +130,7 @@ def judged_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LIN
     lists the hashes of the document's boilerplate lines.
     """
     counted = stage_shared(text_counts(docs).withColumn("_row", F.monotonically_increasing_id()), "quality", None)
-    lines = counted.select("_row", "_host", "_copy", "_gist", F.explode("_lines").alias("_l")).select("*", "_l.*")
+    lines = counted.select("_row", "_host", "_copy", F.explode("_lines").alias("_l")).select("*", "_l.*")
     lost = (
         lines.join(boilerplate_lines(lines, max_documents), ["_host", "line"])
         .groupBy("_row")

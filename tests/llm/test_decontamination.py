@@ -49,6 +49,13 @@ def test_planted_passages(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4, 5, 6] and clean.columns == docs.columns
 
 
+def test_copies_side_by_side(spark):
+    item = "one passage of some length that a test holds"
+    docs = spark.createDataFrame([(None, 1, f"{item} {item}. {item.upper()}"), (None, 2, item + item)], DOCS)
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame([(7, item, None)], ITEMS)).collect()
+    assert sorted((r.doc_id, r.first_word) for r in found if r.doc_id == 1) == [(1, 0), (1, 9), (1, 18)]
+
+
 def test_blocks_of_items_find_the_same(spark, monkeypatch):
     docs = spark.createDataFrame([(None, i, f"start {'abcdefgh' * 3} item number {i} ends here") for i in range(20)], DOCS)
     items = spark.createDataFrame([(i, f"{'abcdefgh' * 3} item number {i} ends", None) for i in range(20)], ITEMS)

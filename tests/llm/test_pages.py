@@ -22,6 +22,9 @@ COLUMNS = "text string, page_id long, url string, html string"
         ("<nav><ul><li>never closed<main>caf\u00e9 &eacute;&#233;</main>", ["caf\u00e9 \u00e9\u00e9"]),
         ("<p class=notice>cookies<p>text", ["text"]),
         ("<article><p>a 1 < 2 b</p></article>", ["a 1 < 2 b"]),
+        ("<main class='content has-sidebar'><p>a</p></main>", ["a"]),
+        ('<article class="post no-comments"><p title=don\'t>b</p><p title="x>y">c</p></article>', ["b", "c"]),
+        ("<article><p class=share-price>12</p><p class='cookie-notice box'>d</p><div id=main_menu>e</div></article>", ["12"]),
     ],
 )
 def test_blocks(html, blocks):
@@ -53,5 +56,17 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert sum(texts[k] == f"Article {k} {'words ' * 30}".strip() for k in range(5)) >= 3
 
 
+def test_menus_go_from_short_pages_and_notices_from_articles(spark):
+    menu = "".join(f"<div>Section {k} of this site</div>" for k in range(20))
+    rows = [("clash", k, f"http://a.org/{k:02}", f"{menu}<div>News number {k}</div>") for k in range(50)]
+    article = lambda k: f"<article><p>Story {k} {'word ' * 20}</p><p>Sign in to read more</p></article>"
+    rows += [("clash", 100 + k, f"http://b.org/{k:02}", article(k)) for k in range(50)]
+    rows += [("clash", 200 + k, f"http://c.org/{k:02}", f"<article><p>One story</p><p>copied {'word ' * 9}</p><p>no {k}</p></article>") for k in range(50)]
+    texts = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert sum(texts[k] == f"News number {k}" for k in range(50)) > 30
+    assert sum("Sign in" not in texts[100 + k] and f"Story {k} word" in texts[100 + k] for k in range(50)) > 30
+    assert all("One story" in texts[200 + k] and f"no {k}" in texts[200 + k] for k in range(50))
+
+
 def test_empty_table(spark):
     assert pages.main_texts(spark.createDataFrame([], COLUMNS)).count() == 0

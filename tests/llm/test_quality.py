@@ -56,6 +56,19 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert kept[200].text == "copied " + OWN
 
 
+def test_pages_that_are_mostly_boilerplate_are_rejected_and_edited_copies_stay(spark):
+    sentence = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    shared = "\n".join(sentence(f"s{k}x", 30) for k in range(3))
+    rows = [row(k, f"{shared}\n{sentence(f'own{k}x', 10)}") for k in range(300)]
+    article = [sentence(f"a{k}x", 25) for k in range(8)]
+    for k in range(60):
+        edited = [line.split() for line in article]
+        edited[k % 8][k * 7 % 25] = f"edit{k}"
+        rows.append(row(1000 + k, "\n".join(map(" ".join, edited))))
+    kept = {r.doc_id: r.text for r in quality.passing_documents(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert kept == {r[1]: r[2] for r in rows if r[1] >= 1000}
+
+
 @pytest.mark.parametrize("run", [quality.judged_documents, quality.passing_documents])
 def test_empty_table(spark, run):
     assert run(spark.createDataFrame([], COLUMNS)).count() == 0
