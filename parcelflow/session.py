@@ -30,14 +30,15 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def ship_by_value(module_name: str) -> None:
-    """Send the functions of ``module_name`` to Python workers by value.
+    """Send the functions of the package that holds ``module_name`` to Python workers by value.
 
-    Pandas functions used in ``applyInPandas`` are otherwise pickled by
-    module name and need the package installed on every executor. On a cluster
-    that ships the package with ``--py-files`` this changes nothing.
+    Functions used in ``applyInPandas`` and its like are otherwise pickled by
+    module name and need the package installed on every executor, as do the
+    functions of other modules that they call. On a cluster that ships the
+    package with ``--py-files`` this changes nothing.
     """
     import sys
 
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    cloudpickle.register_pickle_by_value(sys.modules[module_name.partition(".")[0]])
