@@ -50,14 +50,15 @@ def parcel_places(tables: Tables) -> DataFrame:
     )
 
 
-def _deed_sales_with_county(tables: Tables) -> DataFrame:
+def deed_sales_with_county(tables: Tables) -> DataFrame:
+    """Deed sales with the county and coordinates of their parcel's current record."""
     sales = deed_sales(h.clean_transactions(tables))
     return sales.join(parcel_places(tables), [STATE, "import_parcel_id"], "inner")
 
 
 def county_price_stats(tables: Tables) -> DataFrame:
     """Number, mean and exact median of deed sale prices per county and year."""
-    sales = _deed_sales_with_county(tables).select(STATE, "trans_id", "fips", "year", PRICE).distinct()
+    sales = deed_sales_with_county(tables).select(STATE, "trans_id", "fips", "year", PRICE).distinct()
     stats = exact_quantiles(sales, ["fips", "year"], PRICE, {"median_price": 0.5})
     return stats.select(
         "fips", "year", F.col("n").alias("n_sales"),
@@ -228,7 +229,7 @@ def effective_tax_rate_study(tables: Tables) -> DataFrame:
 
 def top_counties_by_sales(tables: Tables, k: int = 3) -> DataFrame:
     """The ``k`` counties with the most deed sales in each state (ties by fips)."""
-    sales = _deed_sales_with_county(tables).select(STATE, "trans_id", "fips").distinct()
+    sales = deed_sales_with_county(tables).select(STATE, "trans_id", "fips").distinct()
     counts = sales.groupBy(STATE, "fips").agg(F.count(F.lit(1)).alias("n_sales"))
     w = Window.partitionBy(STATE).orderBy(F.col("n_sales").desc(), F.col("fips").asc_nulls_first())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -293,7 +294,7 @@ def land_use_mix_by_county(tables: Tables) -> DataFrame:
 
 def sales_grid_density(tables: Tables, cells_per_degree: int = 10) -> DataFrame:
     """Deed sales per grid cell of parcel coordinates (tenth-degree cells by default)."""
-    sales = _deed_sales_with_county(tables)
+    sales = deed_sales_with_county(tables)
     lat, lon = F.col("property_address_latitude"), F.col("property_address_longitude")
     sales = sales.where(lat.isNotNull() & lon.isNotNull() & (lat != 0.0) & (lon != 0.0))
     sales = sales.select(
@@ -345,7 +346,7 @@ def approx_distinct_parcels_by_state(tables: Tables, rsd: float = 0.01) -> DataF
 
 def approx_price_quantiles_by_county(tables: Tables, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of deed sale prices per county (rank error about 1/accuracy)."""
-    sales = _deed_sales_with_county(tables).select(STATE, "trans_id", "fips", PRICE).distinct()
+    sales = deed_sales_with_county(tables).select(STATE, "trans_id", "fips", PRICE).distinct()
     q = F.percentile_approx(PRICE, [0.25, 0.5, 0.75], accuracy)
     out = sales.groupBy("fips").agg(F.count(F.lit(1)).alias("n_sales"), q.alias("q"))
     return out.select("fips", "n_sales", *[F.col("q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))])

@@ -20,7 +20,8 @@ from parcelflow.functions.codes import (
 )
 from parcelflow.operators.filters import project
 from parcelflow.plans import hedonics as h
-from parcelflow.plans import comparables, ingest, market, models, networks, ownership, quality, releases, valuation, versions_in_time
+from parcelflow.plans import comparables, drift, ingest, market, models, networks, ownership, quality, releases
+from parcelflow.plans import turns, valuation, versions_in_time
 from parcelflow.sources import delimited as d
 from parcelflow.sources.staging import fresh_path, result_path, stage, stage_shared
 from parcelflow.sources.staging import write_by_state as save_by_state
@@ -293,6 +294,17 @@ def foreclosure_survival(spark: SparkSession, folder: str) -> DataFrame:
     return ownership.foreclosure_survival(_tables(spark, folder, TRANSFER))
 
 
+def county_price_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Phases of rising and falling house prices per county."""
+    return turns.county_price_turns(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+def delivery_drift(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Each transaction delivery beside all before it; the summaries are kept in ``path`` or a results folder."""
+    summaries = drift.delivery_summaries(_tables(spark, folder, TRANSFER))
+    return drift.delivery_drift(stage(summaries, path or result_path(spark, "delivery_summaries"), None))
+
+
 def loan_refinancing_rate(spark: SparkSession, folder: str) -> DataFrame:
     return ownership.loan_refinancing_rate(_tables(spark, folder, TRANSFER))
 

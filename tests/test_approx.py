@@ -29,7 +29,7 @@ def test_distinct_parcels_within_five_percent(tables):
 
 
 def test_quartiles_within_rank_error(tables):
-    sales = market._deed_sales_with_county(tables).select("state_fips", "trans_id", "fips", "sales_price_amount").distinct()
+    sales = market.deed_sales_with_county(tables).select("state_fips", "trans_id", "fips", "sales_price_amount").distinct()
     prices: dict = {}
     for r in sales.collect():
         prices.setdefault(r.fips, []).append(r.sales_price_amount)
