@@ -6,7 +6,7 @@ row. Only lines, hashed to 64 bits, are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm.rows import same_document, text_key, whole
@@ -105,13 +105,14 @@ def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_L
     line is boilerplate if it stands in enough documents with different lines of
     their own, and in at least half as many as there are different texts with it.
     """
-    ends = lines.select("_host", "_copy", F.explode(F.array("head", "tail")).alias("end")).distinct()
-    common = ends.groupBy("_host", "end").count().where(F.col("count") > max_documents).select("_host", "end")
+    ends = lines.select("_row", "_copy", *(F.xxhash64("_host", end).alias(end) for end in ("head", "tail")))
+    common = ends.select("_copy", F.explode(F.array("head", "tail")).alias("end")).distinct().groupBy("end").count()
+    common = common.where(F.col("count") > max_documents).select("end")
+    own = ends.drop("_copy")
     for end in ("head", "tail"):
-        known = common.select("_host", F.col("end").alias(end), F.lit(True).alias(f"_{end}"))
-        lines = lines.join(known, ["_host", end], "left")
-    own = F.when(F.col("_head").isNull() & F.col("_tail").isNull(), F.col("head"))
-    told = lines.withColumn("_own", F.min(own).over(Window.partitionBy("_row")))
+        own = own.join(common.withColumnRenamed("end", end), end, "left_anti")
+    own = own.groupBy("_row").agg(F.min("head").alias("_own"))
+    told = lines.select("_row", "_host", "_copy", "line").join(own, "_row", "left")
     texts = told.groupBy("_host", "line", "_own", "_copy").agg(F.lit(1).alias("_one"))
     owners = texts.groupBy("_host", "line", "_own").agg(F.count(F.lit(1)).alias("_texts"))
     spread = owners.groupBy("_host", "line").agg(F.sum("_texts").alias("_texts"), F.count("_own").alias("_owners"))
