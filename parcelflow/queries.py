@@ -20,8 +20,8 @@ from parcelflow.functions.codes import (
 )
 from parcelflow.operators.filters import project
 from parcelflow.plans import hedonics as h
-from parcelflow.plans import comparables, drift, ingest, market, models, networks, ownership, quality, releases
-from parcelflow.plans import turns, valuation, versions_in_time
+from parcelflow.plans import comparables, drift, hot_spots, ingest, market, models, networks, ownership, quality, releases
+from parcelflow.plans import rules, turns, valuation, versions_in_time
 from parcelflow.sources import delimited as d
 from parcelflow.sources.staging import fresh_path, result_path, stage, stage_shared
 from parcelflow.sources.staging import write_by_state as save_by_state
@@ -320,6 +320,18 @@ def comparable_sales_valuation(spark: SparkSession, folder: str) -> DataFrame:
     return comparables.comparable_sales_valuation(_tables(spark, folder))
 
 
+def sales_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas where home sales cluster, whatever their shape."""
+    return hot_spots.sales_hot_spots(_tables(spark, folder, ("assessor_main",) + TRANSFER))
+
+
+def column_rules(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Which parcel columns determine others; the records that break a rule are written to ``path`` or a results folder."""
+    found, exceptions = rules.parcel_column_rules(_tables(spark, folder, ("assessor_main",)))
+    stage(exceptions, path or result_path(spark, "column_rule_exceptions"), None)
+    return found
+
+
 def home_value_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """The present market value of every home with one building, from a price model that bad prices hardly move."""
     return valuation.home_value_estimates(_tables(spark, folder))
