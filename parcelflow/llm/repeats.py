@@ -7,9 +7,11 @@ they induce the order of all others: the string that starts ``k`` bytes before
 an anchor is placed by the ``k`` bytes before it and by the rank of the suffix
 behind it.
 
-This is done twice by the same code: on pieces of the table as they are read,
-where most copies of a passage are settled, and then on what is left, shuffled
-by anchor. No step holds more than a piece or a bucket of anchors.
+This is done twice by the same code: on pieces of the table, where many copies
+of a passage are settled, and then on what is left, shuffled by anchor. Between
+the two, the pieces compare short marks of their anchors, so that only strings
+whose anchor lies in another piece, too, travel there. No step holds more than a
+piece or a bucket of anchors.
 """
 
 from __future__ import annotations
@@ -18,19 +20,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.llm.rows import text_key
+from parcelflow.llm.rows import arrow_rows, text_key
 from parcelflow.session import ship_by_value
 
 #: Bytes hashed at an anchor.
 SEED = 16
 #: Bytes of text that are searched together before the shuffle, and those whose anchors share a bucket after it.
 PIECE_BYTES, BUCKET_BYTES = 1 << 22, 1 << 21
+#: Buckets of anchors whose marks are compared together.
+MARKED_BUCKETS = 32
 #: Places hashed at a time.
 SLICE = 1 << 19
 
+TEXTS = "piece long, doc_id long, copy long, n_bytes long, bytes binary"
+MARKS = pa.schema([("marked", pa.int64()), ("piece", pa.int64()), ("marks", pa.binary())])
 STRINGS = pa.schema([("doc_id", pa.int64()), ("copy", pa.int64()), ("at", pa.int64()), ("bytes", pa.large_binary())])
 SENT = pa.schema([("bucket", pa.int64()), ("strings", pa.binary()), ("doc_id", pa.int64()), ("copy", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 SPANS = pa.schema([SENT.field(name) for name in ("doc_id", "copy", "start", "end")])
@@ -49,7 +56,7 @@ def sliding_least(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each string of ``length`` bytes in ``data``, by its start: where its anchor is and the hash there."""
     n = max(0, len(data) - length + 1)
-    place, value = np.zeros(n, np.int64), np.zeros(n, np.uint32)
+    place, value = np.zeros(n, np.int64), np.zeros(n, np.uint64)
     for start in range(0, n, SLICE):
         stop = min(start + SLICE, n)
         word = data[start : stop + length - 1].astype(np.uint64)
@@ -57,8 +64,8 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
             word = word[:-k] | word[k:] << np.uint64(8 * k)
         mixed = (word[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (word[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
         mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        found, value[start:stop] = sliding_least(mixed, length - SEED + 1)
-        place[start:stop] = found + start
+        found, _ = sliding_least(mixed, length - SEED + 1)
+        place[start:stop], value[start:stop] = found + start, mixed[found]
     return place, value
 
 
@@ -174,47 +181,66 @@ def packed(strings: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``(doc_id, copy, spans)`` of the documents with bytes to remove; ``spans`` are sorted and do not touch.
+def bucket_of(value: np.ndarray, buckets: int) -> np.ndarray:
+    return ((value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
-    A byte of the UTF-8 text is in a span if a string of ``length`` bytes that
-    covers it also starts in a document with a lower id. ``length`` is 24 or
-    more. ``copy`` hashes the text. Documents with a null id or text take no
-    part. Repeated rows have the same spans; rows with equal ids do not remove
-    each other's text.
-    """
-    text = docs.where("doc_id is not null and octet_length(text) >= " + str(length))
-    text = text.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("copy"), F.encode("text", "UTF-8").alias("bytes"))
-    buckets = 1 + (text.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BUCKET_BYTES
 
-    def settled(strings: pa.Table) -> Iterator[pa.RecordBatch]:
-        spans, left, value = settle(strings, length)
-        dealt = pa.array(np.arange(len(spans)) % buckets)
-        yield pa.RecordBatch.from_arrays([dealt, pa.nulls(len(spans), pa.binary()), *spans.columns], schema=SENT)
-        bucket = (value.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        left, (starts, ends) = left.take(pa.array(order)), runs(bucket[order].astype(np.int64))
-        for a, b in zip(starts, ends, strict=True):
-            row = {"bucket": int(bucket[order[a]]), "strings": packed(left.slice(a, b - a))}
-            yield pa.RecordBatch.from_pylist([row], schema=SENT)
+def marks_of(value: np.ndarray, buckets: int) -> np.ndarray:
+    """The buckets compared together that anchors belong to, in the upper half, and 32 bits of their hashes."""
+    return bucket_of(value, buckets).astype(np.uint64) // np.uint64(MARKED_BUCKETS) << np.uint64(32) | value & np.uint64(0xFFFFFFFF)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+
+def in_pieces(docs: DataFrame) -> tuple[DataFrame, int]:
+    """All documents with their texts compressed and the piece that each belongs to; then the bytes of all texts."""
+
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                one = batch.slice(k, 1)
-                size += len(one.column(2)[0].as_buffer())
-                held.append(one)
-                if size >= PIECE_BYTES:
-                    yield from settled(whole_texts(held))
-                    held, size = [], 0
-        if held:
-            yield from settled(whole_texts(held))
-
-    def whole_texts(rows: list[pa.RecordBatch]) -> pa.Table:
-        table = pa.Table.from_batches(rows)
-        columns = [table["doc_id"], table["copy"], pa.array(np.zeros(len(table), np.int64)), table["bytes"].cast(pa.large_binary())]
-        return pa.table(columns, schema=STRINGS).combine_chunks()
+            short = [pa.compress(text.as_buffer(), "zstd", asbytes=True) for text in batch["bytes"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(short, pa.binary())], batch.schema.names)
+
+    ship_by_value(__name__)
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    text, copy = F.encode(F.coalesce("text", F.lit("")), "UTF-8"), text_key(F.col("text"))
+    doc_id = F.col("doc_id").cast("long")
+    piece = F.pmod(F.xxhash64(doc_id, copy), F.lit(1 + total // PIECE_BYTES))
+    texts = docs.select(piece.alias("piece"), doc_id.alias("doc_id"), copy.alias("copy"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("bytes"))
+    return texts.mapInArrow(compressed, TEXTS), total
+
+
+def spans_between(texts: DataFrame, total: int, length: int) -> DataFrame:
+    """``repeated_spans`` of texts in pieces."""
+    buckets = 1 + total // BUCKET_BYTES
+
+    def settled(texts: pa.Table) -> tuple[pa.RecordBatch, pa.Table, np.ndarray]:
+        texts = texts.filter(pc.and_(pc.is_valid(texts["doc_id"]), pc.greater_equal(texts["n_bytes"], length)))
+        whole = [pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in zip(texts["bytes"], texts["n_bytes"].to_pylist(), strict=True)]
+        columns = [texts["doc_id"], texts["copy"], pa.array(np.zeros(len(texts), np.int64)), pa.array(whole, pa.large_binary())]
+        return settle(pa.table(columns, schema=STRINGS).combine_chunks(), length)
+
+    def marked(texts: pa.Table) -> pa.Table:
+        marks = np.unique(marks_of(settled(texts)[2], buckets))
+        group = (marks >> np.uint64(32)).astype(np.int64)
+        piece = texts["piece"][0].as_py()
+        rows = [(int(group[a]), piece, marks[a:b].astype(np.uint32).tobytes()) for a, b in zip(*runs(group), strict=True)]
+        return pa.Table.from_batches([arrow_rows(rows, MARKS)])
+
+    def in_two_pieces(rows: pa.Table) -> pa.Table:
+        marks = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["marks"]]
+        every, times = np.unique(np.concatenate(marks), return_counts=True)
+        again = [m[np.isin(m, every[times > 1], assume_unique=True)] for m in marks]
+        return rows.set_column(2, "marks", pa.array([m.tobytes() for m in again], pa.binary())).filter(pa.array([len(m) > 0 for m in again]))
+
+    def sent(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        spans, left, value = settled(texts)
+        dealt = pa.array(np.arange(len(spans)) % buckets)
+        out = [pa.RecordBatch.from_arrays([dealt, pa.nulls(len(spans), pa.binary()), *spans.columns], schema=SENT)]
+        elsewhere = [np.frombuffer(m.as_buffer(), np.uint32) | np.uint64(g << 32) for g, m in zip(marks["marked"].to_pylist(), marks["marks"], strict=True)]
+        some = np.flatnonzero(np.isin(marks_of(value, buckets), np.concatenate([np.zeros(0, np.uint64), *elsewhere])))
+        bucket = bucket_of(value[some], buckets)
+        order = np.argsort(bucket, kind="stable")
+        left, bucket = left.take(pa.array(some[order])), bucket[order]
+        rows = [{"bucket": int(bucket[a]), "strings": packed(left.slice(a, b - a))} for a, b in zip(*runs(bucket), strict=True)]
+        return pa.Table.from_batches([*out, pa.RecordBatch.from_pylist(rows, schema=SENT)])
 
     def shared(rows: pa.Table) -> pa.Table:
         known = rows.filter(rows["strings"].is_null()).select(SPANS.names)
@@ -223,10 +249,23 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.concat_tables([known, pa.Table.from_batches([late])])
 
     ship_by_value(__name__)
-    spans = "doc_id long, copy long, start long, end long"
+    spans, marks = "doc_id long, copy long, start long, end long", "marked long, piece long, marks binary"
+    again = texts.groupBy("piece").applyInArrow(marked, marks).groupBy("marked").applyInArrow(in_two_pieces, marks)
     # Spans that a piece has settled take the same way as the strings it has not.
-    sent = text.mapInArrow(pieces, f"bucket long, strings binary, {spans}")
-    return merged_spans(sent.groupBy("bucket").applyInArrow(shared, spans))
+    strings = texts.groupBy("piece").cogroup(again.groupBy("piece")).applyInArrow(sent, f"bucket long, strings binary, {spans}")
+    return merged_spans(strings.groupBy("bucket").applyInArrow(shared, spans))
+
+
+def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``(doc_id, copy, spans)`` of the documents with bytes to remove; ``spans`` are sorted and do not touch.
+
+    A byte of the UTF-8 text is in a span if a string of ``length`` bytes that
+    covers it also starts in a document with a lower id. ``length`` is 24 or
+    more. ``copy`` hashes the text. Documents with a null id or text take no
+    part. Repeated rows have the same spans; rows with equal ids do not remove
+    each other's text.
+    """
+    return spans_between(*in_pieces(docs), length)
 
 
 def merged_spans(found: DataFrame) -> DataFrame:
@@ -247,28 +286,22 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` of every document: what ``repeated_spans`` finds and the other bytes.
 
     ``kept`` is binary, since a span may end within a character. A null text is
-    empty. Texts travel compressed to their spans.
+    empty. Texts travel once, compressed, and wait in their pieces for the spans.
     """
 
-    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            short = [pa.compress(text.as_buffer(), "zstd", asbytes=True) for text in batch["bytes"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(short, pa.binary())], batch.schema.names)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for short, size, spans in zip(batch["bytes"], batch["n_bytes"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-                text = pa.decompress(short.as_buffer(), size, "zstd", asbytes=True)
-                bounds = [0, *(place for span in spans or () for place in (span["start"], span["end"])), size]
-                kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(kept, pa.binary())], [*batch.schema.names[:-1], "kept"])
-
-    ship_by_value(__name__)
-    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    texts = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("copy"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("bytes"))
-    texts = texts.mapInArrow(compressed, "doc_id long, copy long, n_bytes long, bytes binary")
-    joined = texts.join(repeated_spans(docs, length), ["doc_id", "copy"], "left")
-    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    joined = joined.select("doc_id", "n_bytes", F.coalesce("spans", none).alias("spans"), "bytes")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:bigint,end:bigint>>, kept binary")
+    def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
+        found = {(row["doc_id"], row["copy"]): row["spans"] for row in spans.to_pylist()}
+        own = [found.get(key, []) for key in zip(texts["doc_id"].to_pylist(), texts["copy"].to_pylist(), strict=True)]
+        kept = []
+        for short, size, gone in zip(texts["bytes"], texts["n_bytes"].to_pylist(), own, strict=True):
+            text = pa.decompress(short.as_buffer(), size, "zstd", asbytes=True)
+            bounds = [0, *(place for span in gone for place in (span["start"], span["end"])), size]
+            kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)))
+        columns = [texts["doc_id"], texts["n_bytes"], pa.array(own, pa.list_(pa.struct([SPANS.field("start"), SPANS.field("end")]))), pa.array(kept, pa.binary())]
+        return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept"])
+
+    texts, total = in_pieces(docs)
+    piece = F.pmod(F.xxhash64("doc_id", "copy"), F.lit(1 + total // PIECE_BYTES))
+    spans = spans_between(texts, total, length).select(piece.alias("piece"), "doc_id", "copy", "spans")
+    joined = texts.groupBy("piece").cogroup(spans.groupBy("piece"))
+    return joined.applyInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:bigint,end:bigint>>, kept binary")
