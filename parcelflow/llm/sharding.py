@@ -24,9 +24,8 @@ MOST_SUMS = 1 << 20
 
 
 def text_place(column: str) -> Column:
-    """A text column as a number from 0 to 1 in the order of its first bytes, so that like values are near."""
-    first = F.rpad(F.substring(F.hex(F.coalesce(column, F.lit(""))), 1, 12), 12, "0")
-    return F.conv(first, 16, 10).cast("double") / float(1 << 48)
+    """A text column as a number from 0 to 1, one for each value whatever its letters, so that equal values stay together."""
+    return F.shiftrightunsigned(F.xxhash64(F.coalesce(column, F.lit(""))), 64 - PLACE_BITS) / float(1 << PLACE_BITS)
 
 
 def size_place() -> Column:

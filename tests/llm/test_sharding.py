@@ -31,8 +31,9 @@ def test_nearly_equal_bytes(spark, shards):
         assert sorted(r.slot for r in found if r.shard == shard) == [*range(sum(r.shard == shard for r in found))]
 
 
-def test_like_documents_share_shards(spark):
-    rows = [("x", i, "a" * 100, "en", f"{'abcd'[i % 4]}-site") for i in range(4000)]
+@pytest.mark.parametrize("name", ["{}-site", "www.site-{}"])
+def test_like_documents_share_shards(spark, name):
+    rows = [("x", i, "a" * 100, "en", name.format("abcd"[i % 4])) for i in range(4000)]
     found = sharding.kd_shards(spark.createDataFrame(rows, COLUMNS), target_bytes=101_000).collect()
     assert len({(r.shard, r.doc_id % 4) for r in found}) == len({r.shard for r in found}) == 4
 
