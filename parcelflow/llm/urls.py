@@ -74,7 +74,7 @@ def url_model(labelled: DataFrame) -> LogisticRegressionModel:
     host, path = host_and_path(F.col("url"))
     known = labelled.where("url is not null and blocked is not null")
     rows = with_features(known.select(host.alias("host"), path.alias("path"), F.col("blocked").cast("double").alias("label")))
-    return LogisticRegression(regParam=0.01, maxIter=30, standardization=False).fit(rows.cache())
+    return LogisticRegression(regParam=0.0003, maxIter=30, standardization=False).fit(rows.cache())
 
 
 def judged_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:

@@ -32,7 +32,7 @@ def test_rules_and_odd_urls(spark):
     pages = spark.createDataFrame([("clash", k, url) for k, url in enumerate(cases)] * 2, COLUMNS)
     nothing = spark.createDataFrame([], "url string, blocked int")
     found = urls.judged_urls(pages, nothing).collect()
-    assert sorted(tuple(r) for r in found if r.page_id < 9) == sorted((k, *v) for k, v in [*enumerate(cases.values())][:9] * 2) or len(found) == 20
+    assert sorted(r.page_id for r in found) == sorted([*range(len(cases))] * 2)
     for r in found:
         assert (r.host, r.path, r.rule, r.verdict) == [*cases.values()][r.page_id]
 
