@@ -6,7 +6,9 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
+import xxhash
 
 from parcelflow.llm import queries
 
@@ -96,3 +98,22 @@ def test_quality_counts(spark, odd, texts):
         }
         assert {name: found[doc][name] for name in counts} == counts
         assert not (counts["base_failed"] and found[doc]["kept"])
+
+
+def test_near_duplicates(spark, odd, texts):
+    prints = []
+    for text in texts.values():
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = np.array([xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles], np.uint64)
+        ones = [2 * int((hashes >> np.uint64(bit) & np.uint64(1)).sum()) > len(hashes) for bit in range(64)]
+        prints.append(sum(1 << bit for bit, one in enumerate(ones) if one))
+    docs, label = [*texts], [*texts]
+    values = np.array(prints, np.uint64)
+    for k, value in enumerate(values):
+        for other in np.flatnonzero(np.bitwise_count(values[:k] ^ value) <= 3):
+            low, high = sorted((label[k], label[other]))
+            if low != high:
+                label = [low if x == high else x for x in label]
+    expected = {d: {"fingerprint": f"{p:016x}", "component_id": c} for d, p, c in zip(docs, prints, label, strict=True)}
+    assert by_document(queries.near_duplicate_components(spark, odd)) == expected
