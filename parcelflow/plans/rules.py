@@ -2,9 +2,11 @@
 
 All determinants are judged together, in passes over one hash per value. The
 first counts the rows whose determinant values repeat, which are all that a rule
-can speak of. The next looks at a sixteenth of the determinant values: a rule
-that shows too many exceptions there has too many altogether, so only the few
-that may still hold are counted in full. Two different values pass for one if their 64-bit
+can speak of. Two columns repeat together on no more rows than either alone, so
+pairs with a nearly unique column are not even counted. The next passes look at a
+small part of the determinant values, then at a larger one: a rule that shows too
+many exceptions there has too many altogether, so only the few that may still
+hold are counted in full. Two different values pass for one if their 64-bit
 hashes are equal.
 """
 
@@ -21,11 +23,13 @@ from parcelflow.sources.staging import stage_shared
 
 #: A rule: the places of its one (given twice) or two determinant columns, and of the dependent one.
 Rule = tuple[int, int, int]
+#: The two places of a determinant.
+Side = tuple[int, int]
 
 #: Least share of all rows that a rule must speak of, and greatest share of those that may break it, in percent.
 LEAST_ROWS, MOST_EXCEPTIONS = 10, 1
-#: One in so many determinant values is looked at before the others.
-FIRST_LOOK = 16
+#: One in so many determinant values is looked at before the others, in turn.
+LOOKS = (64, 16, 4)
 
 
 def value_of(place: Column) -> Column:
@@ -60,14 +64,22 @@ def rule_counts(rows: DataFrame, rules: Sequence[Rule], one_in: int = 1) -> dict
     return {(r.a, r.b, r.c): (r.n, r.exceptions) for r in sums.collect()}
 
 
-def holding(rows: DataFrame, rules: Sequence[Rule], total: int) -> dict[Rule, tuple[int, int]]:
-    """Those of ``rules`` that hold, with their rows and exceptions."""
-    sides = dict.fromkeys((a, b) for a, b, _ in rules)
-    repeated = {(a, b): n for (a, b, _), (n, _) in rule_counts(rows, [(a, b, a) for a, b in sides]).items() if 100 * n >= LEAST_ROWS * total}
-    rules = [rule for rule in rules if rule[:2] in repeated]
-    seen = rule_counts(rows, rules, FIRST_LOOK)
-    open_rules = [rule for rule in rules if 100 * seen.get(rule, (0, 0))[1] <= MOST_EXCEPTIONS * repeated[rule[:2]]]
-    counts = rule_counts(rows, open_rules)
+def repeated(rows: DataFrame, sides: Sequence[Side], total: int) -> dict[Side, int]:
+    """Those of ``sides`` whose values repeat on enough rows for a rule, with the number of these rows."""
+    if not sides:
+        return {}
+    counts = judged(rows, [(a, b, a) for a, b in sides]).groupBy("a", "b", "key").agg(F.count(F.lit(1)).alias("n"))
+    sums = counts.where("n > 1").groupBy("a", "b").agg(F.sum("n").alias("n")).collect()
+    return {(r.a, r.b): r.n for r in sums if 100 * r.n >= LEAST_ROWS * total}
+
+
+def holding(rows: DataFrame, rules: Sequence[Rule], sides: Mapping[Side, int], total: int) -> dict[Rule, tuple[int, int]]:
+    """Those of ``rules`` that hold, with their rows and exceptions; ``sides`` are the ``repeated`` ones."""
+    rules = [rule for rule in rules if rule[:2] in sides]
+    for one_in in LOOKS:
+        seen = rule_counts(rows, rules, one_in)
+        rules = [rule for rule in rules if 100 * seen.get(rule, (0, 0))[1] <= MOST_EXCEPTIONS * sides[rule[:2]]]
+    counts = rule_counts(rows, rules)
     return {rule: (n, e) for rule, (n, e) in counts.items() if 100 * n >= LEAST_ROWS * total and 100 * e <= MOST_EXCEPTIONS * n}
 
 
@@ -86,9 +98,11 @@ def column_rules(records: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
     hashed = stage_shared(records.select(F.struct("*").alias("record"), hashes.alias("hashes")), "hashed_columns", None)
     rows, total, places = hashed.select("hashes"), hashed.count(), range(len(columns))
 
-    found = holding(rows, [(a, a, c) for a in places for c in places if a != c], total)
-    wide = [(a, b, c) for a, b in combinations(places, 2) for c in places if c not in (a, b) and (a, a, c) not in found and (b, b, c) not in found]
-    found |= holding(rows, wide, total)
+    alone = repeated(rows, [(a, a) for a in places], total)
+    found = holding(rows, [(a, a, c) for a in places for c in places if a != c], alone, total)
+    pairs = [(a, b) for a, b in combinations(places, 2) if (a, a) in alone and (b, b) in alone]
+    wide = [(a, b, c) for a, b in pairs for c in places if c not in (a, b) and (a, a, c) not in found and (b, b, c) not in found]
+    found |= holding(rows, wide, repeated(rows, list(dict.fromkeys(rule[:2] for rule in wide)), total), total)
 
     def names(a: int, b: int) -> str:
         return ",".join(dict.fromkeys((columns[a], columns[b])))

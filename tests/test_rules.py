@@ -65,3 +65,12 @@ def test_parcel_records(spark, small):
 def test_nothing_to_tell(spark, rows):
     found, exceptions = rules.column_rules(spark.createDataFrame(rows, "a string, b string"), ["a", "b"])
     assert found.count() == exceptions.count() == 0
+
+
+def test_pairs_with_a_nearly_unique_column_are_not_counted(spark, monkeypatch):
+    asked, count = [], rules.judged
+    monkeypatch.setattr(rules, "judged", lambda rows, some, *more: asked.extend(some) or count(rows, some, *more))
+    rows = [(str(k), str(k % 5), str(k % 7)) for k in range(100)]
+    found, _ = rules.column_rules(spark.createDataFrame(rows, "a string, b string, c string"), ["a", "b", "c"])
+    assert found.count() == 0
+    assert {rule[:2] for rule in asked} == {(0, 0), (1, 1), (2, 2), (1, 2)}
