@@ -24,6 +24,8 @@ EARTH_KM = 6371.0
 AXES = ("x", "y", "z")
 #: How often the sides of a cube are halved for each round of boxes.
 HALVINGS = (0, 2, 4)
+#: Logarithm of the number of cubes along a side of a block.
+BLOCK = 3
 
 
 def on_sphere() -> list[Column]:
@@ -38,6 +40,20 @@ def cube(side: float) -> Column:
     return (x * 2**42 + y * 2**21 + z).cast("long")
 
 
+def cubes_around(cells: DataFrame) -> DataFrame:
+    """``cell``, ``held`` and ``other`` for each two of ``cells`` at most two cubes apart along every axis, itself included.
+
+    They meet in blocks of cubes: a cube travels to its own block and to those it lies near, not to each cube around it.
+    """
+    along = lambda name: [F.shiftright(name, 42), F.shiftright(name, 21).bitwiseAND(2**21 - 1), F.col(name).bitwiseAND(2**21 - 1)]
+    block = lambda steps: sum((F.shiftright(k + step, BLOCK) * 2**shift for k, step, shift in zip(along("cell"), steps, (42, 21, 0), strict=True)), F.lit(0))
+    others = cells.select(F.col("cell").alias("other"), F.explode(F.array_distinct(F.array(*map(block, product((-2, 2), repeat=3))))).alias("block"))
+    met = cells.withColumn("block", block((0, 0, 0))).join(others, "block")
+    for one, other in zip(along("cell"), along("other"), strict=True):
+        met = met.where(F.abs(one - other) <= 2)
+    return met.select("cell", "held", "other")
+
+
 def between_boxes(least: bool) -> Column:
     """The squared distance of the nearest or farthest places that two boxes ``p`` and ``q`` may hold."""
     total = F.lit(0.0)
@@ -97,9 +113,7 @@ def density_clusters(points: DataFrame, order: list[str], km: float, at_least: i
     places = stage_shared(places.withColumn("cell", cube(side)), "places", None)
 
     cells = places.groupBy("cell").agg(F.sum("n").alias("held"))
-    steps = F.array(*(F.lit(a * 2**42 + b * 2**21 + c).cast("long") for a, b, c in product(range(-2, 3), repeat=3)))
-    around = cells.withColumn("step", F.explode(steps)).select("cell", "held", (F.col("cell") + F.col("step")).alias("other"))
-    around = stage_shared(around.join(cells.select(F.col("cell").alias("other")), "other"), "cubes_around", None)
+    around = stage_shared(cubes_around(cells), "cubes_around", None)
 
     crowded = places.join(cells.where(F.col("held") >= at_least), "cell", "left_semi")
     lonely = places.join(cells.where(F.col("held") < at_least), "cell", "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions.codes import STATE
 from parcelflow.operators.density import density_clusters
 from parcelflow.plans.market import deed_sales_with_county
+from parcelflow.sources.staging import stage_shared
 
 SALE = [STATE, "trans_id", "import_parcel_id"]
 
@@ -28,7 +29,8 @@ def sales_hot_spots(tables: Mapping[str, DataFrame], km: float = 2.0, at_least:
 
     A core sale has ``at_least`` sales within ``km``. See ``density_clusters``.
     """
-    found = density_clusters(places_of_sales(tables), SALE, km, at_least)
+    sales = stage_shared(places_of_sales(tables), "places_of_sales", None)
+    found = density_clusters(sales, SALE, km, at_least)
     found = found.withColumn("hot_spot", F.concat_ws("-", *(F.col(f"cluster.{name}").cast("string") for name in SALE)))
     sizes = found.groupBy("hot_spot").agg(F.count(F.lit(1)).alias("n_sales"))
     return found.join(sizes, "hot_spot").select(STATE, "import_parcel_id", "trans_id", "hot_spot", "n_sales")

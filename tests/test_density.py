@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from parcelflow.operators.density import density_clusters
+from parcelflow.operators.density import cubes_around, density_clusters
 from parcelflow.plans import hot_spots
 from parcelflow.sources.tables import load_tables
 
@@ -50,6 +50,15 @@ def test_clusters_everywhere(spark, seed):
     assert found == plainly([(k, spot) for k, *spot in rows])
 
 
+def test_cubes_around_against_all_pairs(spark):
+    draw = random.Random(5)
+    cubes = sorted({tuple(draw.randrange(3000, 3020) for _ in range(3)) for _ in range(400)})
+    number = {x * 2**42 + y * 2**21 + z: (x, y, z) for x, y, z in cubes}
+    found = cubes_around(spark.createDataFrame([(k, 1) for k in number], "cell long, held long")).collect()
+    near = {(a, b) for a, p in number.items() for b, q in number.items() if all(abs(i - j) <= 2 for i, j in zip(p, q, strict=True))}
+    assert sorted((r.cell, r.other) for r in found) == sorted(near)
+
+
 def test_no_points(spark):
     assert density_clusters(spark.createDataFrame([], "id int, lat double, lon double"), ["id"], 2.0, 5).count() == 0
 
