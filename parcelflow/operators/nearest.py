@@ -61,8 +61,9 @@ def nearest_earlier(
     ranked = Window.partitionBy("_at").orderBy("apart", *(F.desc(f"near.{name}") for name in order))
     left, found = points.select("_at", group, owner, "lat", "lon", "day"), []
     for grid in GRIDS:
-        asking = left.withColumn("period", F.explode(F.array(period, period - 1))).withColumn("cell", F.explode(cells(grid, True)))
-        others = points.select(group, period.alias("period"), F.explode(cells(grid, False)).alias("cell"), F.struct(*own).alias("near"))
+        asking = left.withColumn("period", period).withColumn("cell", F.explode(cells(grid, True)))
+        others = points.select(group, F.explode(cells(grid, False)).alias("cell"), F.struct(*own).alias("near"), period.alias("period"))
+        others = others.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
         met = asking.join(others, [group, "period", "cell"]).withColumn("apart", distance(F.col("lat"), F.col("lon"), F.col("near.lat"), F.col("near.lon")))
         met = met.where((F.col(owner) != F.col(f"near.{owner}")) & F.datediff("day", "near.day").between(1, days))
         met = met.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n)

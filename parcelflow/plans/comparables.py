@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from parcelflow.functions.codes import STATE
 from parcelflow.operators.nearest import nearest_earlier
 from parcelflow.plans import hedonics as h
-from parcelflow.plans.market import PRICE, deed_sales, parcel_places
+from parcelflow.plans.market import PRICE, deed_sales
 
 Tables = Mapping[str, DataFrame]
 
 
 def located_sales(tables: Tables) -> DataFrame:
     """Deed sales of parcels with one building, a floor area and known coordinates, with ``day``, ``lat`` and ``lon``."""
-    sales = deed_sales(h.hedonics_by_transaction(tables)).where("total_sqfeet > 0 and n_buildings = 1")
-    lat, lon = F.col("property_address_latitude"), F.col("property_address_longitude")
-    known = lambda x: x.isNotNull() & ~F.isnan(x) & (x != 0)
-    places = parcel_places(tables).where(known(lat) & known(lon)).select(*h.PARCEL_KEY, lat.alias("lat"), lon.alias("lon"))
-    return sales.join(places, h.PARCEL_KEY).withColumnRenamed("sale_date", "day")
+    place = {"property_address_latitude": "lat", "property_address_longitude": "lon"}
+    sales = deed_sales(h.hedonics_by_transaction(tables, extra=tuple(place))).where("total_sqfeet > 0 and n_buildings = 1")
+    for name in place:
+        sales = sales.where(F.col(name).isNotNull() & ~F.isnan(name) & (F.col(name) != 0))
+    return sales.withColumnsRenamed(place | {"sale_date": "day"})
 
 
 def comparable_sales_valuation(tables: Tables, n: int = 5, days: int = 365) -> DataFrame:

@@ -10,7 +10,7 @@ from statistics import median
 import pytest
 
 from parcelflow.operators.nearest import nearest_earlier
-from parcelflow.plans import comparables
+from parcelflow.plans import comparables, hedonics
 from parcelflow.sources.tables import load_tables
 
 
@@ -49,3 +49,10 @@ def test_valuation_matches_plain_search(spark, request, which):
         rates = [float(r.sales_price_amount) / r.total_sqfeet for r in near[:5]]
         n, estimate = found[s.state_fips, s.trans_id, s.property_sequence_number]
         assert n == len(rates) and estimate == (pytest.approx(s.total_sqfeet * median(rates)) if rates else None)
+
+
+def test_current_parcels_are_looked_up_once(spark, small, monkeypatch):
+    asked, latest = [], hedonics.latest_parcel
+    monkeypatch.setattr(hedonics, "latest_parcel", lambda *some, **more: asked.append(1) or latest(*some, **more))
+    comparables.located_sales(load_tables(spark, small))
+    assert len(asked) == 1
