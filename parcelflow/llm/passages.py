@@ -1,17 +1,16 @@
-"""Passages that occur in several documents with few changes, found by min-hashes of their word shingles.
-
-A passage has ``WORDS`` words or more. All passages of a document whose least
-shingle hash lies at the same place form a compact window: a node of the
-Cartesian tree over the hashes that is wide enough to hold a passage. There are
-few of them, about two for each passage length and hash function. Near
-duplicates share most of their min-hashes, so with some hash functions they
-meet in a window of equal hash at least once.
-
-Windows of equal hash are sorted by the words around it, and neighbours in
-several such orders are compared shingle by shingle. So a group costs as much
-as its sorting, however large it is. This is done on pieces of the table as
-they are read, and once more, shuffled by hash, on those windows that have not
-yet been tied to another one.
+"""Passages that occur in several documents with few changes, found by least hashes of their word shingles.
+
+A passage has ``WORDS`` words or more. Similar ones differ in one place at most,
+apart from their ends, so a run of ``RUN`` shingles is the same in both, and so
+is the place of the least hash in it. Around each such place lies a window: all
+passages that hold it. Windows of equal hash are brought together by a shuffle.
+
+There, windows that share enough shingles in the same places are put into one
+class, for each choice of places that makes passages similar, and each window is
+tied to the first document of its classes. So no two similar windows are
+overlooked, and a group costs as much as its sorting, however large it is. Only
+exact copies of a window in the same piece of the table do not travel: they are
+tied to it at once, and what resembles them resembles it.
 """
 
 from __future__ import annotations
@@ -33,14 +32,17 @@ WORDS, SHINGLE = 50, 5
 WIDTH = WORDS - SHINGLE + 1
 SIMILARITY = 0.8
 SHARED = ceil(2 * WIDTH * SIMILARITY / (1 + SIMILARITY))
-#: Min-hash functions, each an odd factor.
+#: Shingles that similar passages share in a row, on one side or the other of a change.
+RUN = ceil(SHARED / 2)
+#: Odd factors that hashes are made with.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9)
-#: Distances up to which the shingles on either side of a min-hash are sorted.
-REACHES = (11, 22, 34)
-#: So many neighbours before a window are compared with it in each order.
-NEAREST = 2
+POWERS = np.cumprod(np.append(np.uint64(1), np.full(2 * WIDTH - 1, FACTORS[0], np.uint64)))
 #: Bytes of text whose windows share a bucket after the shuffle.
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES = 1 << 21
+#: Windows of equal hash that are all compared with each other; more are put into classes.
+FEW = 16
+#: Pairs, with repeats, that are held before repeats are dropped.
+HELD = 1 << 20
 #: Windows whose shingles are made together after the shuffle.
 TOGETHER = 1 << 12
 #: Words hashed at a time.
@@ -48,6 +50,7 @@ SLICE = 1 << 14
 #: Pairs of windows compared at a time.
 PAIRS = 1 << 12
 
+PLACES = ("starts", "after", "least")
 WINDOWS = pa.schema(
     [("doc_id", pa.int64()), ("copy", pa.int64()), ("at", pa.int64()), ("least", pa.int64()), ("key", pa.int64()), ("words", pa.list_(pa.uint8()))]
 )
@@ -87,48 +90,130 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     return total
 
 
-def compact_windows(shingles: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each hash function: first and last start of the passages with the same least shingle, its place and its hash.
+def windows_around(shingles: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """For each least hash of ``RUN`` shingles: first and last start of the passages that hold it, its place and the hash.
 
-    ``ends`` says where texts end, in words; no passage crosses one.
+    ``before`` counts the words before each text and in all; nothing crosses from one text to the next.
     """
     if len(shingles) < WIDTH:
-        return
-    crossing = ends[:, None] - np.arange(1, WORDS)
-    for k, factor in enumerate(FACTORS):
-        mixed = (shingles ^ shingles >> np.uint64(32)) * np.uint64(factor)
-        place, value = sliding_least(mixed, WIDTH)
-        place[crossing[(crossing >= 0) & (crossing < len(place))]] = -1
-        starts, after = runs(place)
-        yield starts, after, place[starts], value[starts].astype(np.int64) * len(FACTORS) + k
-
-
-def contexts(shingles: np.ndarray, starts: np.ndarray, after: np.ndarray, least: np.ndarray) -> np.ndarray:
-    """For each window, hashes of the shingles from the least one on, then of those before it, up to each of ``REACHES``."""
-    odd = np.uint64(FACTORS[0])
-    powers = np.cumprod(np.append(np.uint64(1), np.full(len(shingles), odd)))
-    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(shingles), np.uint64(pow(FACTORS[0], -1, 1 << 64)))))
-    sums = np.append(np.uint64(0), np.cumsum(shingles * powers[:-1]))
-    run = lambda a, b: (sums[b] - sums[a]) * inverse[a]
-    stop = after + WIDTH - 1
-    right = [run(least, np.minimum(least + k, stop)) for k in REACHES]
-    return np.stack(right + [run(np.maximum(least - k, starts), least) for k in REACHES])
-
-
-def neighbours(around: np.ndarray, key: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Pairs of windows of equal ``key`` that stand next to each other when sorted by their ``contexts``."""
-    right, left = [*around[: len(REACHES)]], [*around[len(REACHES) :]]
-    pairs = [np.zeros(0, np.int64)]
-    for near, orders in ((right, (left + right[1:], right[1:] + left)), (left, (right + left[1:], left[1:] + right))):
-        group = (near[0] ^ near[0] >> np.uint64(32)) * np.uint64(FACTORS[0]) ^ key.astype(np.uint64)
-        alone = np.sort(group)
-        some = np.flatnonzero(np.searchsorted(alone, group, "right") - np.searchsorted(alone, group) > 1)
-        for order in orders:
-            at = some[np.lexsort([doc[some], *(x[some] for x in order[::-1]), group[some]])]
-            for k in range(1, NEAREST + 1):
-                same = (group[at[k:]] == group[at[:-k]]) & (doc[at[k:]] != doc[at[:-k]])
-                a, b = at[:-k][same], at[k:][same]
-                pairs.append(np.minimum(a, b) * len(doc) + np.maximum(a, b))
+        return np.zeros((4, 0), np.int64)
+    mixed = (shingles ^ shingles >> np.uint64(32)) * np.uint64(FACTORS[0])
+    place, _ = sliding_least(mixed, RUN)
+    crossing = before[1:, None] - np.arange(1, RUN + SHINGLE - 1)
+    place[crossing[(crossing >= 0) & (crossing < len(place))]] = -1
+    least = place[runs(place)[0]]
+    text = np.searchsorted(before, least, "right")
+    starts = np.maximum(least - WIDTH + 1, before[text - 1])
+    after = np.minimum(least, before[text] - WORDS) + 1
+    return np.stack([starts, after, least, mixed[least].view(np.int64)])[:, after > starts]
+
+
+def firsts(marks: np.ndarray) -> np.ndarray:
+    """For each of ``marks`` the first place with the same one."""
+    if not len(marks):
+        return np.zeros(0, np.int64)
+    order = np.argsort(marks)
+    ordered = marks[order]
+    new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    first = np.empty(len(order), np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(order, new), np.diff(np.append(new, len(order))))
+    return first
+
+
+def mixed(first: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which members of classes, given by their ``firsts``, are in one with different ``values``."""
+    differing = np.zeros(len(first), bool)
+    differing[first[values[first] != values]] = True
+    return differing[first]
+
+
+def pairs_of_few(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of windows of equal ``key`` where up to ``FEW`` have it, and the windows of all other keys that several documents have."""
+    order = np.argsort(key, kind="stable")
+    size = np.unique(key, return_inverse=True, return_counts=True)
+    size = size[2][size[1]][order]
+    pairs = [np.zeros((2, 0), np.int64)]
+    for k in range(1, FEW):
+        a, b = order[:-k], order[k:]
+        pairs.append(np.stack([a, b])[:, (key[a] == key[b]) & (doc[a] != doc[b]) & (size[k:] <= FEW)])
+    many = np.sort(order[size > FEW])
+    return np.concatenate(pairs, axis=1), many[mixed(firsts(key[many]), doc[many])]
+
+
+def summed(words: np.ndarray, starts: np.ndarray, after: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Running sums of the shingles of each window, in columns; the least hash is always in row ``WIDTH - 1``.
+
+    Differences of two rows are equal where the shingles between them are. Then the first and last row that each window has.
+    """
+    low, high = WIDTH - 1 - (least - starts), 2 * WIDTH - 2 - (least - after)
+    sums = np.zeros((2 * WIDTH, len(starts)), np.uint64)
+    for k in range(0, len(starts), TOGETHER):
+        some = slice(k, k + TOGETHER)
+        row = np.arange(2 * WIDTH + SHINGLE - 2)[:, None]
+        held = words[np.clip(row + (least[some] - WIDTH + 1), 0, len(words) - 1)]
+        total = np.zeros((2 * WIDTH - 1, held.shape[1]), np.uint64)
+        for j in range(SHINGLE):
+            total = (total ^ held[j : j + len(total)]) * np.uint64(FACTORS[2])
+            total ^= total >> np.uint64(29)
+        row = row[: len(total)]
+        total *= ((row >= low[some]) & (row < high[some])) * POWERS[:-1, None]
+        sums[1:, some] = np.cumsum(total, axis=0)
+    return sums, low, high
+
+
+def similar_pairs(sums: np.ndarray, low: np.ndarray, high: np.ndarray, key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Pairs of windows of equal ``key`` that share ``SHARED`` shingles: each window with the first one of every class it is in.
+
+    ``before`` and ``after`` count the equal shingles on either side of the least hash, itself with those after it. The
+    others lie behind a changed word, or behind one that only one of the windows has, on the right or on the left.
+    Windows are sorted by ``doc``.
+    """
+    last, pairs, ready = np.full(len(doc), -1), [np.zeros(0, np.int64)], 0
+
+    def tie(some: np.ndarray, first: np.ndarray) -> None:
+        nonlocal pairs, ready
+        new = (doc[first] != doc[some]) & (last[some] != first)
+        first, some = first[new], some[new]
+        last[some] = first
+        pairs.append(first * len(doc) + some)
+        ready += len(some)
+        if ready > max(HELD, 2 * len(pairs[0])):
+            pairs, ready = [np.unique(np.concatenate(pairs))], 0
+
+    def marks(some: np.ndarray, a: int, b: int) -> np.ndarray:
+        return (sums[b, some] - sums[a, some]) * np.uint64(FACTORS[1])
+
+    middle, half = WIDTH - 1, (RUN + 1) // 2
+    every = np.arange(len(doc))
+    near = [mixed(firsts(marks(every, a, a + half) ^ key), doc) for a in (middle, middle + 1 - half)]
+    near = np.flatnonzero(near[0] | near[1])
+    for before in range(SHARED):
+        a = middle - before
+        some = near[low[near] <= a]
+        for after in range(max(1, RUN - before), SHARED - before + 1):
+            b, rest = middle + after, SHARED - before - after
+            some = some[high[some] >= b]
+            equal = marks(some, a, b) ^ key[some]
+            first = firsts(equal)
+            shared = mixed(first, doc[some])
+            first, some, equal = (np.cumsum(shared) - 1)[first[shared]], some[shared], equal[shared]
+            if not len(some):
+                break
+            if not rest:
+                tie(some, some[first])
+                continue
+            right = [(b + gap, POWERS[SHINGLE - gap]) for gap in (SHINGLE - 1, SHINGLE)]
+            left = [(a - gap - rest, POWERS[gap - SHINGLE + 1]) for gap in (SHINGLE - 1, SHINGLE)]
+            for following, side in ((marks(some, b, b + 1), right), (marks(some, a - 1, a), left)):
+                # Where the next shingle is the same in the whole class, more equal ones tell its members apart.
+                parted = np.flatnonzero(mixed(first, following))
+                if not len(parted):
+                    continue
+                held, of = some[parted], (equal[parted] ^ equal[parted] >> np.uint64(32)) * np.uint64(FACTORS[2])
+                behind = np.stack([marks(held, at, at + rest) * power ^ of for at, power in side], axis=1)
+                there = np.stack([(low[held] <= at) & (high[held] >= at + rest) for at, _ in side], axis=1)
+                held = np.repeat(held, 2)[there.ravel()]
+                tie(held, held[firsts(behind[there])])
     return np.stack(np.divmod(np.unique(np.concatenate(pairs)), max(1, len(doc))))
 
 
@@ -140,50 +225,70 @@ def similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def shared_passages(shingles: np.ndarray, starts: np.ndarray, after: np.ndarray, least: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Of ``pairs`` of windows those that hold similar passages: both numbers, and the first and last start relative to the least shingle.
+    """Of ``pairs`` of windows those that hold similar passages: both numbers, and the first and last start in the first one, relative to the least hash.
 
-    Two passages at the same distance from it are compared. Where a word was
-    inserted or left out, the shingles behind it stand one place further.
+    Where a word was inserted or left out, the shingles behind it stand one place further.
     """
     found = [np.zeros((4, 0), np.int64)]
-    around = np.arange(1 - WIDTH, WIDTH)
+    around, begin = np.arange(1 - WIDTH, WIDTH), np.arange(1 - WIDTH, 1)
     padded = np.concatenate([np.zeros(WIDTH, np.uint64), shingles, np.zeros(WIDTH, np.uint64)])
+    low, high = starts - least, after - least - 1
+    passage = lambda of, at: padded[(least[of] + WIDTH + at)[:, None] + np.arange(WIDTH)]
     for k in range(0, pairs.shape[1], PAIRS):
         a, b = pairs[:, k : k + PAIRS]
         one = padded[(least[a] + WIDTH)[:, None] + around]
         equal = np.zeros(one.shape, bool)
         for shift in (-1, 0, 1):
-            equal |= one == padded[(least[b] + WIDTH)[:, None] + around + shift]
+            held = (around + shift >= low[b][:, None]) & (around + shift < high[b][:, None] + WIDTH)
+            equal |= held & (one == padded[(least[b] + WIDTH)[:, None] + around + shift])
         sums = np.cumsum(np.pad(equal, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
-        begin = np.arange(1 - WIDTH, 1)
-        similar = sums[:, WIDTH:] - sums[:, :WIDTH] >= SHARED
-        low = np.maximum(starts[a] - least[a], starts[b] - least[b])
-        high = np.minimum(after[a] - least[a], after[b] - least[b])
-        similar &= (begin >= low[:, None]) & (begin < high[:, None])
-        held = np.flatnonzero(similar.any(axis=1))
-        a, b, similar, shared = a[held], b[held], similar[held], (sums[:, WIDTH:] - sums[:, :WIDTH])[held]
+        shared = sums[:, WIDTH:] - sums[:, :WIDTH]
+        similar = (shared >= SHARED) & (begin >= low[a][:, None]) & (begin <= high[a][:, None])
+        some = np.flatnonzero(similar.any(axis=1))
+        a, b, similar, shared = a[some], b[some], similar[some], shared[some]
         first, last = begin[similar.argmax(axis=1)], -similar[:, ::-1].argmax(axis=1)
-        best = begin[np.where(similar, shared, -1).argmax(axis=1)] + WIDTH
-        passage = lambda of, shift: padded[(least[of] + best + shift)[:, None] + np.arange(WIDTH)]
-        held = np.any([similarity(passage(a, 0), passage(b, shift)) >= SIMILARITY for shift in (-1, 0, 1)], axis=0)
-        found.append(np.stack([a, b, first, last])[:, held])
+        best = begin[np.where(similar, shared, -1).argmax(axis=1)]
+        alike = np.zeros(len(a), bool)
+        for shift in (0, -1, 1):
+            some = np.flatnonzero(~alike)
+            at = np.clip(best[some] + shift, low[b[some]], high[b[some]])
+            alike[some] = similarity(passage(a[some], best[some]), passage(b[some], at)) >= SIMILARITY
+        found.append(np.stack([a, b, first, last])[:, alike])
     return np.concatenate(found, axis=1)
 
 
-def links(of: dict[str, np.ndarray], found: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    """What ``shared_passages`` found as rows, and which windows are tied to none before them.
+def links(of: dict[str, np.ndarray], found: np.ndarray) -> pa.RecordBatch:
+    """What ``shared_passages`` found as rows.
 
-    ``of`` has for each window ``doc_id``, ``copy``, the place ``least`` and ``shift``, what to add to a place to count
-    the words of the text.
+    ``of`` has for each window ``doc_id``, ``copy``, the places ``starts``, ``after`` and ``least``, and ``shift``, what
+    to add to a place to count the words of the text.
     """
-    (a, b, first, last), doc = found, of["doc_id"]
-    later = np.where((doc[a] > doc[b]), a, b)
-    earlier = a + b - later
+    later, earlier, first, last = found
     start = of["least"][later] + of["shift"][later]
-    columns = [doc[later], of["copy"][later], doc[earlier], start + first, start + last + WORDS]
-    free = np.ones(len(doc), bool)
-    free[later] = False
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], schema=LINKS), np.flatnonzero(free)
+    columns = [of["doc_id"][later], of["copy"][later], of["doc_id"][earlier], start + first, start + last + WORDS]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], schema=LINKS)
+
+
+def whole_hashes(shingles: np.ndarray, starts: np.ndarray, after: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """A hash of all shingles of each window and of where the least one is."""
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(shingles), FACTORS[0], np.uint64)))
+    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(shingles), pow(FACTORS[0], -1, 1 << 64), np.uint64)))
+    sums = np.append(np.uint64(0), np.cumsum(shingles * powers[:-1]))
+    total = (sums[after + WIDTH - 1] - sums[starts]) * inverse[starts]
+    return (total ^ total >> np.uint64(32)) * np.uint64(FACTORS[1]) + ((least - starts) * WIDTH + after - starts).astype(np.uint64)
+
+
+def without_copies(of: dict[str, np.ndarray], whole: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Links of the windows that equal one of an earlier document by their ``whole_hashes``, and which windows do not.
+
+    Windows are sorted by document.
+    """
+    doc = of["doc_id"]
+    first = firsts(whole)
+    copies = np.flatnonzero(doc[first] != doc)
+    least = of["least"][copies]
+    found = np.stack([copies, first[copies], of["starts"][copies] - least, of["after"][copies] - 1 - least])
+    return links(of, found), np.flatnonzero(doc[first] == doc)
 
 
 def packed(words: np.ndarray, of: dict[str, np.ndarray], some: np.ndarray) -> bytes:
@@ -200,10 +305,10 @@ def packed(words: np.ndarray, of: dict[str, np.ndarray], some: np.ndarray) -> by
 
 
 def unpacked(blobs: pa.ChunkedArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The words of the windows in several ``packed`` results, window after window by ``key``, and what is known of each."""
+    """The words of the windows in several ``packed`` results, window after window by document, and what is known of each."""
     tables = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in blobs]
     table = pa.concat_tables([WINDOWS.empty_table(), *tables])
-    table = table.take(pa.array(np.argsort(table["key"].to_numpy(), kind="stable"))).combine_chunks()
+    table = table.take(pa.array(np.argsort(table["doc_id"].to_numpy(), kind="stable"))).combine_chunks()
     words = pa.concat_arrays([chunk.flatten() for chunk in table["words"].chunks] or [pa.array([], pa.uint8())]).to_numpy()
     size = np.array(pa.compute.list_value_length(table["words"]), dtype=np.int64)
     starts = np.cumsum(size) - size
@@ -212,26 +317,43 @@ def unpacked(blobs: pa.ChunkedArray) -> tuple[np.ndarray, dict[str, np.ndarray]]
     return words, of | places
 
 
+def apart(words: np.ndarray, starts: np.ndarray, after: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of some windows put together, and their places there."""
+    size = after + WORDS - 1 - starts
+    return shingle_hashes(parts(words, starts, size)), np.stack([starts, after, least]) + (np.cumsum(size) - size - starts)
+
+
 def met_links(blobs: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
     """Links between the windows of several ``packed`` results.
 
     Shingles take eight times the memory of the words, so they are made for some windows at a time, however many share a key.
     """
     words, of = unpacked(blobs)
-    where = np.stack([of[name] for name in ("starts", "after", "least")])
-    ends = where[1] + WORDS - 1
-    around = [np.zeros((2 * len(REACHES), 0), np.uint64)]
-    for k in range(0, len(ends), TOGETHER):
-        some = where[:, k : k + TOGETHER]
-        around.append(contexts(shingle_hashes(words[some[0, 0] : ends[k : k + TOGETHER][-1]]), *(some - some[0, 0])))
-    pairs = neighbours(np.concatenate(around, axis=1), of["key"], of["doc_id"])
+    some, whole = np.flatnonzero(mixed(firsts(of["key"]), of["doc_id"])), [np.zeros(0, np.uint64)]
+    of = {name: x[some] for name, x in of.items()}
+    for k in range(0, len(some), TOGETHER):
+        shingles, moved = apart(words, *(of[name][k : k + TOGETHER] for name in PLACES))
+        whole.append(whole_hashes(shingles, *moved))
+    whole = np.concatenate(whole) * np.uint64(FACTORS[2]) ^ of["key"].view(np.uint64)
+    copies, some = without_copies(of, whole)
+    yield copies
+
+    # A document that repeats itself has equal windows: one of them is compared, and what it shares holds for all.
+    of = {name: x[some] for name, x in of.items()}
+    equal = firsts(whole[some])
+    order, times = np.argsort(equal, kind="stable"), np.bincount(equal, minlength=len(equal))
+    before, one = np.cumsum(times) - times, np.flatnonzero(times)
+    doc, key, where = of["doc_id"], of["key"].view(np.uint64), np.stack([of[name] for name in PLACES])
+    few, many = pairs_of_few(key[one], doc[one])
+    many = one[many]
+    pairs = np.concatenate([one[few], many[similar_pairs(*summed(words, *where[:, many]), key[many], doc[many])]], axis=1)[::-1]
     for k in range(0, pairs.shape[1], PAIRS):
         some, at = np.unique(pairs[:, k : k + PAIRS], return_inverse=True)
-        size = ends[some] - where[0, some]
-        moved = where[:, some] + (np.cumsum(size) - size - where[0, some])
-        found = shared_passages(shingle_hashes(parts(words, where[0, some], size)), *moved, at.reshape(2, -1))
-        found[:2] = some[found[:2]]
-        yield links(of, found)[0]
+        shingles, moved = apart(words, *where[:, some])
+        found = shared_passages(shingles, *moved, at.reshape(2, -1))
+        later, earlier = some[found[:2]]
+        every = parts(order, before[later], times[later])
+        yield links(of, np.stack([every, *np.repeat([earlier, *found[2:]], times[later], axis=1)]))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -240,7 +362,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``spans`` count words from 0, ends exclusive. Passages have 50 words or more
     and share four fifths of their 5-word shingles, as do some 50 words in them: one of
     80 words with three or more words inserted in its middle is missed. Of many documents with the
-    same passage each is tied to some others, so that all are connected, not to
+    same passage each is tied to the first ones that have it, so that all are connected, not to
     each. A-Z count as a-z. ``copy`` hashes the text. Documents with a null id or text take no
     part; rows with equal ids are not compared.
     """
@@ -249,23 +371,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     buckets = 1 + (text.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BUCKET_BYTES
 
     def settled(rows: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
-        doc, copy, texts = zip(*rows, strict=True)
+        doc, copy, texts = zip(*sorted(rows), strict=True)
         offsets = np.append(0, np.cumsum([len(x) for x in texts]))
         words, before = word_hashes(np.frombuffer(b"".join(texts), np.uint8), offsets)
         shingles = shingle_hashes(words)
-        windows = [np.stack(x) for x in compact_windows(shingles, before[1:])]
-        starts, after, least, key = np.concatenate([np.zeros((4, 0), np.int64), *windows], axis=1)
+        starts, after, least, key = windows_around(shingles, before)
         owner = np.searchsorted(before, starts, "right") - 1
         of = {"starts": starts, "after": after, "least": least, "key": key, "shift": -before[owner]}
         of |= {"doc_id": np.array(doc)[owner], "copy": np.array(copy)[owner]}
-        pairs = neighbours(contexts(shingles, starts, after, least), key, of["doc_id"])
-        found, free = links(of, shared_passages(shingles, starts, after, least, pairs))
+        found, left = without_copies(of, whole_hashes(shingles, starts, after, least))
         dealt = pa.array(np.arange(len(found)) % buckets)
         yield pa.RecordBatch.from_arrays([dealt, pa.nulls(len(found), pa.binary()), *found.columns], schema=SENT)
-        bucket = ((key[free].astype(np.uint64) * np.uint64(FACTORS[1])) >> np.uint64(33)).astype(np.int64) % buckets
+        bucket = ((key[left].view(np.uint64) * np.uint64(FACTORS[1])) >> np.uint64(33)).astype(np.int64) % buckets
         order = np.argsort(bucket, kind="stable")
         for a, b in zip(*runs(bucket[order]), strict=True):
-            row = {"bucket": int(bucket[order[a]]), "windows": packed(words, of, free[order[a:b]])}
+            row = {"bucket": int(bucket[order[a]]), "windows": packed(words, of, left[order[a:b]])}
             yield pa.RecordBatch.from_pylist([row], schema=SENT)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

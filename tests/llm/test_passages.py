@@ -64,5 +64,20 @@ def test_all_documents_with_a_passage_are_tied(spark, monkeypatch, piece):
     assert all(0 <= s.start and s.end - s.start >= 50 and s.end <= len(texts[r.doc_id]) for r in found for s in r.spans)
 
 
+def test_no_pair_is_lost_among_many_documents_with_a_common_sentence(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PIECE_BYTES", 100_000)
+    draw = random.Random(5)
+    common, texts = words(draw, 20), []
+    for _ in range(300):
+        text = words(draw, 40) + common + words(draw, 40)
+        start, changed = draw.randint(10, 40), draw.randint(0, 49)
+        passage = text[start : start + 50]
+        passage[changed] = "new"
+        texts += [text, words(draw, 30) + passage + words(draw, 30)]
+    rows = [(" ".join(t), k) for k, t in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "text string, doc_id long").repartition(3)).collect()
+    assert {(r.doc_id, r.like_id) for r in found} == {(k + 1, k) for k in range(0, 600, 2)}
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], COLUMNS)).count() == 0
